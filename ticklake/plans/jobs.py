@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import trade_queries as tq
-from ticklake.operators import daily
+from ticklake.operators import daily, market, quality
+from ticklake.session import fresh_path
 from ticklake.sources.tables import read_table
 
 
@@ -94,3 +95,98 @@ def distinct_trade_ids_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per symbol and day, smallest first."""
     return tq.symbol_daily_counts(_trades(spark, data_dir))
+
+
+# --- market reports -------------------------------------------------------
+
+# Review threshold of large_trades, in quote currency.
+LARGE_TRADE_NOTIONAL = 1_000_000.0
+# Smoothing factor of ewma_price.
+EWMA_ALPHA = 0.2
+
+
+def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute OHLCV bars per symbol and venue."""
+    return market.minute_bars(_trades(spark, data_dir))
+
+
+def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily OHLC, volume and notional per symbol."""
+    return market.daily_ohlc(_trades(spark, data_dir))
+
+
+def rolling_vwap_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-calendar-day VWAP and volume per symbol and day."""
+    return market.rolling_vwap_7d(_trades(spark, data_dir))
+
+
+def exchange_daily_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notional per venue and day with the venue's share."""
+    return market.exchange_daily_notional(_trades(spark, data_dir))
+
+
+def daily_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest symbols by notional on each day."""
+    return market.daily_top_symbols(_trades(spark, data_dir))
+
+
+def trade_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade notional per symbol in powers-of-ten buckets."""
+    return market.trade_size_histogram(_trades(spark, data_dir))
+
+
+def daily_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st, 50th and 99th price percentiles per symbol-day."""
+    return market.daily_price_quantiles(_trades(spark, data_dir))
+
+
+def ewma_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponentially weighted daily mean price per symbol."""
+    return market.ewma_price(_trades(spark, data_dir), EWMA_ALPHA)
+
+
+def cross_venue_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread between venue VWAPs per symbol-day."""
+    return market.cross_venue_price_spread(_trades(spark, data_dir))
+
+
+# --- data quality ---------------------------------------------------------
+
+def trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trade table without exact repeats and return what was written."""
+    return quality.write_dedup_trades(_trades(spark, data_dir), fresh_path(spark, "trades-dedup"))
+
+
+def duplicate_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats per load day and venue."""
+    return quality.duplicate_trade_report(_trades(spark, data_dir))
+
+
+def event_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades whose exchange time is on another day than their load day."""
+    return quality.event_date_mismatch(_trades(spark, data_dir))
+
+
+def side_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day and raw side value."""
+    return quality.side_value_audit(_trades(spark, data_dir))
+
+
+def symbol_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols stored in several spellings."""
+    return quality.symbol_spelling_audit(_trades(spark, data_dir))
+
+
+def trade_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load days missing inside each symbol's range."""
+    return quality.trade_date_gaps(_trades(spark, data_dir))
+
+
+def feed_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receive latency distribution per venue and day."""
+    return quality.feed_latency_stats(_trades(spark, data_dir))
+
+
+def large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trades of at least one million in notional."""
+    return quality.large_trades(_trades(spark, data_dir), LARGE_TRADE_NOTIONAL)
