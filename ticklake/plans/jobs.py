@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import trade_queries as tq
-from ticklake.operators import daily, market, quality
+from ticklake.operators import daily, market, messages, quality
 from ticklake.session import fresh_path
+from ticklake.schemas import MESSAGE_SCHEMA
+from ticklake.sources.messages import read_message_files
 from ticklake.sources.tables import read_table
+from ticklake.streaming import meters
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,3 +193,82 @@ def feed_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trades of at least one million in notional."""
     return quality.large_trades(_trades(spark, data_dir), LARGE_TRADE_NOTIONAL)
+
+
+# --- message topic --------------------------------------------------------
+
+# Lateness threshold of message_lag_stats, in milliseconds.
+LATE_MS = 3_600_000.0
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "market_messages")
+
+
+def transaction_ts_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse status and transaction_ts of every delivered record."""
+    return messages.transaction_ts_extract(_messages(spark, data_dir))
+
+
+def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic summary per topic over the span of record timestamps."""
+    return messages.throughput_summary(_messages(spark, data_dir))
+
+
+def cumulative_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly traffic with empty hours filled and running totals."""
+    return messages.cumulative_throughput(_messages(spark, data_dir))
+
+
+def message_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay of record time behind payload time per topic and day."""
+    return messages.message_lag_stats(_messages(spark, data_dir), LATE_MS)
+
+
+def key_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per message key."""
+    return messages.key_traffic(_messages(spark, data_dir))
+
+
+def offset_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redeliveries and offset gaps per topic partition."""
+    return messages.offset_gap_check(_messages(spark, data_dir))
+
+
+def payload_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per topic, day and payload status."""
+    return messages.payload_quality_daily(_messages(spark, data_dir))
+
+
+def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter message keys."""
+    return messages.hot_keys_approx(_messages(spark, data_dir))
+
+
+def hourly_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct keys per topic and hour."""
+    return messages.hourly_distinct_keys_approx(_messages(spark, data_dir))
+
+
+def message_meter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the recorded topic as a stream into an hourly traffic table."""
+    out = fresh_path(spark, "message-meter")
+    stream = read_message_files(spark, data_dir)
+    meters.consume_aggregate(meters.message_meter(stream), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/result")
+
+
+def transaction_ts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the recorded topic as a stream into per-partition parse counts."""
+    out = fresh_path(spark, "transaction-ts")
+    stream = read_message_files(spark, data_dir)
+    meters.consume_aggregate(meters.transaction_ts_meter(stream), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/result")
+
+
+def message_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the recorded topic as a stream, writing one copy of each record."""
+    out = fresh_path(spark, "message-dedup")
+    stream = read_message_files(spark, data_dir)
+    meters.consume_append(meters.dedup_stream(stream), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/result")
