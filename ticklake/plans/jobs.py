@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import trade_queries as tq
-from ticklake.operators import daily, market, messages, quality
+from ticklake.operators import backfill, daily, loads, market, messages, quality, runlog
 from ticklake.session import fresh_path
 from ticklake.schemas import MESSAGE_SCHEMA
 from ticklake.sources.messages import read_message_files
@@ -272,3 +272,82 @@ def message_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_message_files(spark, data_dir)
     meters.consume_append(meters.dedup_stream(stream), f"{out}/result", f"{out}/checkpoint")
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/result")
+
+
+# --- run logs -------------------------------------------------------------
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "query_runs")
+
+
+def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "load_attempts")
+
+
+def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "backfill_batches")
+
+
+def query_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per benchmark session."""
+    return runlog.query_run_report(_runs(spark, data_dir))
+
+
+def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p50, p95 and p99 of query duration per query."""
+    return runlog.duration_percentiles(_runs(spark, data_dir))
+
+
+def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration statistics per query over all sessions."""
+    return runlog.latency_summary(_runs(spark, data_dir))
+
+
+def query_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed executions per query and error text."""
+    return runlog.query_error_summary(_runs(spark, data_dir))
+
+
+def latency_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median duration per session against the previous session on the same table."""
+    return runlog.latency_regression(_runs(spark, data_dir))
+
+
+def slowest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty slowest executions."""
+    return runlog.slowest_runs(_runs(spark, data_dir))
+
+
+def load_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outcome per load attempt."""
+    return loads.attempt_outcomes(_attempts(spark, data_dir))
+
+
+def load_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed load attempts by HTTP and load status."""
+    return loads.load_failure_reasons(_attempts(spark, data_dir))
+
+
+def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes, volume and throughput per load request."""
+    return loads.load_run_report(_attempts(spark, data_dir))
+
+
+def load_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load labels split and checked against their attempts."""
+    return loads.load_label_check(_attempts(spark, data_dir))
+
+
+def load_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested, attempted and successful days per load request."""
+    return loads.load_day_coverage(read_table(spark, data_dir, "load_requests"), _attempts(spark, data_dir))
+
+
+def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill rows and speed per job and day."""
+    return backfill.backfill_progress(_batches(spark, data_dir))
+
+
+def backfill_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed backfill batches and their redo."""
+    return backfill.backfill_restarts(_batches(spark, data_dir))
