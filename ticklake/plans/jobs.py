@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake.operators import trade_queries as tq
 from ticklake.operators import backfill, daily, loads, market, messages, quality, runlog
 from ticklake.session import fresh_path
-from ticklake.schemas import MESSAGE_SCHEMA
+from ticklake.plans import ingest
+from ticklake.schemas import MESSAGE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 from ticklake.sources.messages import read_message_files
 from ticklake.sources.tables import read_table
 from ticklake.streaming import meters
@@ -351,3 +352,25 @@ def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed backfill batches and their redo."""
     return backfill.backfill_restarts(_batches(spark, data_dir))
+
+
+# --- CSV loads -----------------------------------------------------------
+
+def _csv_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "trade_csv_lines"), read_table(spark, data_dir, "load_requests")
+
+
+def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the lines that would fail their load request, in a table of their own."""
+    lines, requests = _csv_inputs(spark, data_dir)
+    target = fresh_path(spark, "csv-quarantine")
+    ingest.write_bad_lines(lines, requests, target)
+    return spark.read.parquet(target)
+
+
+def csv_trade_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every requested CSV file into a new trade table and return the appended rows."""
+    lines, requests = _csv_inputs(spark, data_dir)
+    target = fresh_path(spark, "trades-loaded")
+    ingest.load_csv_requests(lines, requests, target)
+    return spark.read.schema(TRADE_SCHEMA).parquet(target).select(*TRADE_COLUMNS)
