@@ -114,3 +114,15 @@ def test_reload_replaces_only_request_days(spark):
     assert ingest.reload_request_days(spark, lines, requests, 2, name)
     spark.catalog.refreshTable(name)
     assert state() == [("NEW", "2025-01-02"), ("OLD", "2025-01-03"), ("OLD", "2025-01-04")]
+
+
+def test_query_suite_logs_every_query(spark):
+    from ticklake.plans import suite
+    folder = data_dir("sf0.01")
+    spark.read.parquet(f"{folder}/futures_trades.parquet").createOrReplaceTempView("suite_trades")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = suite.run_suite(spark, "suite_trades", out, run_id=7).collect()
+    assert [r.query_id for r in log] == list(range(1, 13))
+    assert all(r.result_rows.isdigit() and r.seconds > 0 for r in log)
+    assert spark.read.parquet(f"{out}/q1").count() == int(log[0].result_rows)
+    assert spark.read.option("header", True).csv(f"{out}/report/detail").count() == 12

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake.operators import trade_queries as tq
 from ticklake.operators import backfill, daily, loads, market, messages, quality, runlog
 from ticklake.session import fresh_path
-from ticklake.plans import ingest
+from ticklake.plans import ingest, suite
 from ticklake.schemas import MESSAGE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 from ticklake.sources.messages import read_message_files
 from ticklake.sources.tables import read_table
@@ -374,3 +374,9 @@ def csv_trade_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = fresh_path(spark, "trades-loaded")
     ingest.load_csv_requests(lines, requests, target)
     return spark.read.schema(TRADE_SCHEMA).parquet(target).select(*TRADE_COLUMNS)
+
+
+def trade_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the twelve benchmark queries on the trade table named ``futures_trades``; return the run log."""
+    _trades(spark, data_dir).createOrReplaceTempView("futures_trades")
+    return suite.run_suite(spark, "futures_trades", fresh_path(spark, "query-suite"))
