@@ -1,0 +1,57 @@
+"""Trade generation: a DuckDB value oracle, partition independence, shares and batched backfill."""
+
+from __future__ import annotations
+
+import datetime as dt
+import tempfile
+
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
+from ticklake.operators.backfill import backfill_progress
+from ticklake.plans.generate import GENERATED_TRADES_SQL, SYMBOL_SHARES, backfill_trades, generate_trades
+from tests.compare import assert_rows_equal, rows_of
+
+DAY = dt.date(2025, 1, 20)
+
+
+def test_values_match_duckdb(spark):
+    got = generate_trades(spark, DAY, 3000, seed=7, id_offset=500)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    expected = con.execute(GENERATED_TRADES_SQL, {"rows": 3000, "offset": 500, "seed": "7",
+                                                  "day": DAY.isoformat()}).fetchall()
+    assert_rows_equal(rows_of(got), expected, rel=1e-12, abs_tol=1e-9)
+
+
+def test_independent_of_partitioning(spark):
+    a = generate_trades(spark, DAY, 5000, seed=3).repartition(1)
+    b = generate_trades(spark, DAY, 5000, seed=3).repartition(13)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_distribution(spark):
+    df = generate_trades(spark, DAY, 200_000, seed=1)
+    shares = {r.symbol: r["count"] / 200_000 for r in df.groupBy("symbol").count().collect()}
+    for symbol, share in SYMBOL_SHARES:
+        assert shares[symbol] == pytest.approx(share, abs=0.006)
+    stats = df.agg(F.min("quantity"), F.max("quantity"), F.avg(F.when(F.col("side") == "buy", 1).otherwise(0)),
+                   F.min("exchange_ts_ns"), F.max("exchange_ts_ns")).collect()[0]
+    assert 0 <= stats[0] and stats[1] < 10 and stats[2] == pytest.approx(0.5, abs=0.01)
+    start = (DAY - dt.date(1970, 1, 1)).days * 86_400_000_000_000
+    assert start <= stats[3] and stats[4] < start + 86_400_000_000_000
+
+
+def test_backfill_batches_continue_ids(spark):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/trades"
+    log = backfill_trades(spark, target, DAY, days=2, rows_per_day=2500, batch_rows=1000, seed=5, job_id=9)
+    rows = log.collect()
+    assert [(r.batch_no, r.id_offset, r.rows_written) for r in rows[:3]] == [(0, 0, 1000), (1, 1000, 1000), (2, 2000, 500)]
+    written = spark.read.parquet(target)
+    assert written.count() == 5000
+    one_shot = generate_trades(spark, DAY, 2500, seed=5)
+    day_rows = written.where(F.col("event_date") == F.lit(DAY)).select(*one_shot.columns)
+    assert day_rows.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(day_rows).count() == 0
+    progress = backfill_progress(log).orderBy("event_date").collect()
+    assert [(p.rows, p.cum_rows, p.batches) for p in progress] == [(2500, 2500, 3), (2500, 5000, 3)]
