@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import trade_queries as tq
-from ticklake.operators import backfill, daily, loads, market, messages, quality, runlog
+from ticklake.operators import backfill, daily, load_model, loads, market, messages, quality, runlog
 from ticklake.session import fresh_path
 from ticklake.plans import ingest, suite
 from ticklake.schemas import MESSAGE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
@@ -380,3 +380,8 @@ def trade_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the twelve benchmark queries on the trade table named ``futures_trades``; return the run log."""
     _trades(spark, data_dir).createOrReplaceTempView("futures_trades")
     return suite.run_suite(spark, "futures_trades", fresh_path(spark, "query-suite"))
+
+
+def load_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn load duration from size and concurrency; predict each logged request's wall time."""
+    return load_model.planned_load_durations(_attempts(spark, data_dir))
