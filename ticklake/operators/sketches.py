@@ -23,21 +23,24 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
-                            rsd: float = 0.01, exact_below: int = 1000,
+                            lg_k: int = 16, exact_below: int = 200,
                             alias: str = "approx_distinct") -> DataFrame:
     """Approximate distinct non-null values of ``column`` per group, exact when small.
 
-    The HyperLogLog++ estimate (relative error ``rsd``) serves large groups.
-    Register collisions can make it miss by one or two on tiny groups, so
-    groups estimated below ``exact_below`` are recounted exactly; only their
-    rows take part in that second, small aggregation.
+    One pass builds a mergeable HyperLogLog sketch (Apache DataSketches,
+    2^lg_k buckets, relative error about 1.04/sqrt(2^lg_k)) per group. The
+    per-group estimates, one row per group, are checkpointed so that they are
+    computed once. Sketches can still miss by one on tiny groups, so groups
+    estimated below ``exact_below`` are recounted exactly; only their rows
+    (selected by a semi-join) take part in that second aggregation.
     """
     by = list(by)
-    est = df.groupBy(*by).agg(F.approx_count_distinct(column, rsd).alias("_est"))
+    est = df.groupBy(*by).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias("_est")).checkpoint(eager=True)
     small = est.where(F.col("_est") < F.lit(exact_below)).select(*by)
-    small_rows = df.select(*by, column).join(
-        small, _null_safe_on(df.select(*by, column), small, by), "left_semi")
-    exact = small_rows.groupBy(*by).agg(F.count_distinct(column).alias("_exact"))
+    rows = df.select(*by, column)
+    exact = rows.join(small, _null_safe_on(rows, small, by), "left_semi") \
+        .groupBy(*by).agg(F.count_distinct(column).alias("_exact"))
     out = est.alias("e").join(exact.alias("x"), _null_safe_on(est, exact, by), "left")
     return out.select(*[F.col(f"e.{c}").alias(c) for c in by],
                       F.coalesce(F.col("x._exact"), F.col("e._est")).cast("long").alias(alias))
