@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ticklake.functions.payloads import load_reply_fields
+from ticklake.functions.payloads import with_load_reply
 from ticklake.operators.runlog import wall_seconds
 
 SUCCESS = "Success"
@@ -19,13 +19,12 @@ SUCCESS = "Success"
 
 def attempt_outcomes(attempts: DataFrame, with_status: bool = False) -> DataFrame:
     """One row per distinct label: success flag, loaded rows and bytes."""
-    a = attempts.dropDuplicates(["label"]).withColumn("_r", load_reply_fields("reply"))
-    ok = (F.col("http_status") == F.lit(200)) & F.coalesce(F.col("_r.status_text") == F.lit(SUCCESS), F.lit(False))
+    a = with_load_reply(attempts.dropDuplicates(["label"]))
+    ok = (F.col("http_status") == F.lit(200)) & F.coalesce(F.col("status_text") == F.lit(SUCCESS), F.lit(False))
     cols = [F.col("label"), F.col("request_id"), F.col("event_date"), F.col("concurrency"),
-            F.col("started_at"), F.col("seconds"), ok.alias("ok"),
-            F.col("_r.loaded_rows").alias("loaded_rows"), F.col("_r.load_bytes").alias("load_bytes")]
+            F.col("started_at"), F.col("seconds"), ok.alias("ok"), F.col("loaded_rows"), F.col("load_bytes")]
     if with_status:
-        cols += [F.col("http_status"), F.col("_r.status_text").alias("status_text"), F.col("file_bytes")]
+        cols += [F.col("http_status"), F.col("status_text"), F.col("file_bytes")]
     return a.select(*cols)
 
 

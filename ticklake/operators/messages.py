@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ticklake.functions.payloads import MALFORMED, MISSING, NULL_PAYLOAD, OK, long_field
+from ticklake.functions.payloads import MALFORMED, MISSING, NULL_PAYLOAD, OK, with_long_field
 from ticklake.functions.timecols import ts_utc_date
 from ticklake.operators.quantiles import exact_percentiles
 from ticklake.operators.sketches import distinct_count_estimate, heavy_hitters
@@ -30,10 +30,7 @@ def payload_bytes() -> Column:
 
 def with_transaction_ts(messages: DataFrame, field: str = "transaction_ts") -> DataFrame:
     """Add ``status`` and ``transaction_ts`` parsed from each JSON payload (stream-safe)."""
-    parsed = long_field("value", field)
-    return messages.withColumn("_p", parsed) \
-        .withColumn("status", F.col("_p.status")) \
-        .withColumn("transaction_ts", F.col("_p.value")).drop("_p")
+    return with_long_field(messages, "value", field, status="status", out="transaction_ts")
 
 
 def transaction_ts_extract(messages: DataFrame) -> DataFrame:
