@@ -126,3 +126,19 @@ def test_query_suite_logs_every_query(spark):
     assert all(r.result_rows.isdigit() and r.seconds > 0 for r in log)
     assert spark.read.parquet(f"{out}/q1").count() == int(log[0].result_rows)
     assert spark.read.option("header", True).csv(f"{out}/report/detail").count() == 12
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_outcomes_cover_every_request_day(spark, scale):
+    folder = data_dir(scale)
+    con = duck_for(folder)
+    out = jobs.csv_load_outcomes(spark, folder).collect()
+    expected_days = con.execute("SELECT sum(greatest(days, 0)) FROM load_requests").fetchall()[0][0]
+    assert len(out) == expected_days
+    failed = {r[0] for r in con.execute(
+        "SELECT DISTINCT request_id FROM (" + csv_ingest.CSV_LINE_VALIDATION_SQL + ")").fetchall()}
+    for r in out:
+        assert r.ok == (r.request_id not in failed)
+        assert re.fullmatch(r".+_\d+_\d{4}-\d{2}-\d{2}_[0-9a-f]{8}", r.label)
+        assert (r.rows > 0 or r.bytes >= 0) and (r.ok or r.rows == 0)
+    assert len({r.label for r in out}) == len(out)

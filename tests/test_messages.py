@@ -212,3 +212,9 @@ def test_meter_restart_resumes_without_double_counting(spark):
                              f"{fresh}/r", f"{fresh}/c")
     assert_rows_equal(rows_of(spark.read.parquet(f"{fresh}/r")), rows_of(resumed))
     assert os.path.isdir(f"{out}/c/offsets")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_totals_match_duckdb(spark, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(jobs.message_stream_totals(spark, folder), duck_for(folder), msg.STREAM_TOTALS_SQL)

@@ -54,6 +54,12 @@ def stream_totals(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.sum(payload_bytes()).alias("bytes"))
 
 
+STREAM_TOTALS_SQL = """
+SELECT topic, count(*) AS messages, sum(coalesce(octet_length(value), 0))::BIGINT AS bytes
+FROM market_messages GROUP BY topic
+"""
+
+
 def hourly_traffic(messages: DataFrame, interval: str = "1 hour", seconds: float = 3600.0) -> DataFrame:
     """Messages, bytes and rates per topic and hour of record time (stream-safe)."""
     agg = messages.groupBy("topic", F.window("timestamp", interval).alias("w")).agg(

@@ -385,3 +385,20 @@ def trade_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn load duration from size and concurrency; predict each logged request's wall time."""
     return load_model.planned_load_durations(_attempts(spark, data_dir))
+
+
+def csv_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every requested CSV file into a new trade table; return one outcome per request and day."""
+    lines, requests = _csv_inputs(spark, data_dir)
+    outcomes = ingest.load_csv_requests(lines, requests, fresh_path(spark, "trades-loaded"))
+    target = fresh_path(spark, "load-outcomes")
+    outcomes.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def message_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the recorded topic as a stream into running message and byte totals per topic."""
+    out = fresh_path(spark, "stream-totals")
+    stream = read_message_files(spark, data_dir)
+    meters.consume_aggregate(messages.stream_totals(stream), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/result")
