@@ -181,13 +181,11 @@ def message_lag_stats(messages: DataFrame, late_ms: float) -> DataFrame:
     m = with_transaction_ts(dedup_records(messages)).where(F.col("status") == F.lit(OK))
     rows = m.select("topic", ts_utc_date("timestamp").alias("day"),
                     (F.unix_micros("timestamp") / F.lit(1000.0) - F.col("transaction_ts")).alias("lag_ms"))
-    stats = rows.groupBy("topic", "day").agg(
+    out = exact_percentiles(rows, ["topic", "day"], "lag_ms", [0.5, 0.99], ["p50_ms", "p99_ms"], extra_aggs=[
         F.max("lag_ms").alias("max_ms"),
         F.count(F.when(F.col("lag_ms") > F.lit(float(late_ms)), F.lit(1))).alias("late"),
-        F.count(F.when(F.col("lag_ms") < F.lit(0.0), F.lit(1))).alias("negative"))
-    pct = exact_percentiles(rows, ["topic", "day"], "lag_ms", [0.5, 0.99], ["p50_ms", "p99_ms"])
-    return pct.join(stats, ["topic", "day"]).select(
-        "topic", "day", "n", "p50_ms", "p99_ms", "max_ms", "late", "negative")
+        F.count(F.when(F.col("lag_ms") < F.lit(0.0), F.lit(1))).alias("negative")])
+    return out.select("topic", "day", "n", "p50_ms", "p99_ms", "max_ms", "late", "negative")
 
 
 def key_traffic(messages: DataFrame) -> DataFrame:

@@ -129,19 +129,21 @@ WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.symbol = c.symbol AND d.event_date = c
 def feed_latency_stats(trades: DataFrame) -> DataFrame:
     """Receive latency (local minus exchange time, ms) per venue and day.
 
-    Exact repeats count once. The interpolated median and 99th percentile
-    come from the bracketed selection in ``exact_percentiles``, so a venue
-    holding most of the trades is never sorted in a single task.
+    Exact repeats count once. Rows equal in (event_date, exchange, id) are
+    copies of one trade, so de-duplicating the five columns used here gives
+    the same rows as de-duplicating whole rows, with half the shuffle. The
+    interpolated median and 99th percentile come from the bracketed selection
+    in ``exact_percentiles``, with the other statistics in its first pass, so
+    a venue holding most trades is never sorted in a single task.
     """
-    rows = dedup_trades(trades).where(F.col("local_ts_ns").isNotNull()) \
+    rows = trades.where(F.col("local_ts_ns").isNotNull() & F.col("exchange_ts_ns").isNotNull()) \
+        .select("exchange", "event_date", "id", "local_ts_ns", "exchange_ts_ns").distinct() \
         .select("exchange", "event_date",
                 ((F.col("local_ts_ns") - F.col("exchange_ts_ns")) / F.lit(1_000_000.0)).alias("latency_ms"))
-    stats = rows.groupBy("exchange", "event_date").agg(
-        F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
-        F.count(F.when(F.col("latency_ms") < F.lit(0), F.lit(1))).alias("negative"))
-    pct = exact_percentiles(rows, ["exchange", "event_date"], "latency_ms", [0.5, 0.99], ["p50_ms", "p99_ms"])
-    return pct.join(stats, ["exchange", "event_date"]) \
-        .select("exchange", "event_date", "n", "p50_ms", "p99_ms", "min_ms", "max_ms", "negative")
+    out = exact_percentiles(rows, ["exchange", "event_date"], "latency_ms", [0.5, 0.99], ["p50_ms", "p99_ms"],
+                            extra_aggs=[F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
+                                        F.count(F.when(F.col("latency_ms") < F.lit(0), F.lit(1))).alias("negative")])
+    return out.select("exchange", "event_date", "n", "p50_ms", "p99_ms", "min_ms", "max_ms", "negative")
 
 
 FEED_LATENCY_STATS_SQL = """

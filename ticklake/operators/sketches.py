@@ -73,8 +73,7 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.002
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = pd.Series(dtype="int64")
         for batch in batches:
-            keys = batch["_key"].map(lambda b: bytes(b) if isinstance(b, (bytes, bytearray, memoryview)) else b)
-            merged = state.add(keys.value_counts(), fill_value=0).astype("int64")
+            merged = state.add(batch["_key"].value_counts(), fill_value=0).astype("int64")
             state = _misra_gries(merged, k)
         if len(state):
             yield pd.DataFrame({"_key": list(state.index), "_c": state.values.astype("int64")})
