@@ -22,7 +22,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ticklake.operators import csv_ingest
 from ticklake.schemas import TRADE_COLUMNS
@@ -41,6 +41,51 @@ def append_trades(df: DataFrame, target: str) -> None:
         rows.write.mode("append").saveAsTable(target)
 
 
+def stamp_date(df: DataFrame, day) -> DataFrame:
+    """Stamp every row with the load day ``day`` and an ``etl_time`` of its noon (UTC)."""
+    day_col = F.lit(day).cast("date")
+    return df.withColumn("event_date", day_col).withColumn("etl_time", csv_ingest.noon_utc(day_col))
+
+
+def replay_days(df: DataFrame, start, days: int = 100) -> DataFrame:
+    """Every row once per day for ``days`` consecutive days from ``start``.
+
+    Ids and timestamps stay as they are, so they can disagree with the day.
+    The days come from ``sequence``, so no join is involved.
+    """
+    first = F.lit(start).cast("date")
+    dates = F.sequence(first, F.date_add(first, F.lit(days - 1))) if days >= 1 else F.array().cast("array<date>")
+    out = df.select("*", F.explode(dates).alias("event_date"))
+    return out.withColumn("etl_time", csv_ingest.noon_utc(F.col("event_date")))
+
+
+LOAD_RUN_SCHEMA = "label string, ok boolean, rows bigint, bytes bigint, seconds double, error string"
+
+
+def load_trades(df: DataFrame, target: str, label: str, file_bytes: int | None = None) -> DataFrame:
+    """Run one labelled load of trade rows and return its outcome row.
+
+    When ``df`` carries a ``reason`` column (from a CSV reader), a single bad
+    row fails the load before anything is written. The written row count is
+    observed during the write itself. The outcome has the label, ok, rows,
+    bytes, seconds and the error text of a failure.
+    """
+    spark = df.sparkSession
+    started = time.perf_counter()
+    if "reason" in df.columns:
+        bad = df.where(F.col("reason").isNotNull()).limit(1).count()
+        if bad:
+            row = (label, False, 0, 0, time.perf_counter() - started, "bad rows in input")
+            return spark.createDataFrame([row], LOAD_RUN_SCHEMA)
+    seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
+    try:
+        append_trades(df.observe(seen, F.count(F.lit(1)).alias("rows")), target)
+        row = (label, True, int(seen.get["rows"]), int(file_bytes or 0), time.perf_counter() - started, None)
+    except Exception as exc:
+        row = (label, False, 0, 0, time.perf_counter() - started, str(exc)[:500])
+    return spark.createDataFrame([row], LOAD_RUN_SCHEMA)
+
+
 def validated_requests(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The per-request validation summary, checkpointed (reliably) to the shared folder."""
     return csv_ingest.request_summary(lines, requests).checkpoint(eager=True)
