@@ -30,9 +30,15 @@ TRADE_DEDUP_SQL = "SELECT DISTINCT * FROM futures_trades"
 def write_dedup_trades(trades: DataFrame, target: str) -> DataFrame:
     """Write the deduplicated table, partitioned by ``event_date``, and read it back.
 
-    The write replaces the whole target, so a rerun leaves the same table.
+    Rows are range-partitioned on (event_date, exchange, id) before the
+    de-duplication, which that partitioning already satisfies: one shuffle,
+    each task holds a contiguous slice of one or two days (so it writes one
+    or two files instead of one per day), and a large day is still split
+    across tasks by the sampled range bounds. The write replaces the whole
+    target, so a rerun leaves the same table.
     """
-    dedup_trades(trades).write.mode("overwrite").partitionBy("event_date").parquet(target)
+    rows = trades.select(*TRADE_COLUMNS).repartitionByRange("event_date", "exchange", "id").distinct()
+    rows.write.mode("overwrite").partitionBy("event_date").parquet(target)
     return trades.sparkSession.read.parquet(target).select(*TRADE_COLUMNS)
 
 
