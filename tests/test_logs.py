@@ -27,6 +27,8 @@ CASES = [
     (jobs.load_day_coverage, loads.LOAD_DAY_COVERAGE_SQL),
     (jobs.backfill_progress, backfill.BACKFILL_PROGRESS_SQL),
     (jobs.backfill_restarts, backfill.BACKFILL_RESTARTS_SQL),
+    (jobs.workload_summary, runlog.WORKLOAD_SUMMARY_SQL),
+    (jobs.load_concurrency_summary, loads.LOAD_CONCURRENCY_SUMMARY_SQL),
 ]
 
 

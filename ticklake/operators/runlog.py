@@ -60,6 +60,33 @@ FROM a
 """
 
 
+def workload_summary(runs: DataFrame, include_failed: bool = True) -> DataFrame:
+    """One row over the whole log: executions, successes, failures, wall, summed and mean time, queries/s."""
+    r = runs.distinct()
+    if not include_failed:
+        r = r.where(~failed())
+    out = r.agg(
+        F.count(F.lit(1)).alias("executions"),
+        F.count(F.when(failed(), F.lit(1))).alias("failures"),
+        wall_seconds().alias("wall_s"),
+        F.sum("seconds").alias("summed_s"))
+    return out.select(
+        "executions", (F.col("executions") - F.col("failures")).alias("successes"), "failures", "wall_s",
+        "summed_s", (F.col("summed_s") / F.col("executions")).alias("mean_s"),
+        F.when(F.col("wall_s") != F.lit(0.0), F.col("executions") / F.col("wall_s")).alias("queries_per_s"))
+
+
+WORKLOAD_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM query_runs),
+     a AS (SELECT count(*) AS executions, count(CASE WHEN starts_with(result_rows, 'ERROR:') THEN 1 END) AS failures,
+                  (max(epoch_us(started_at) + seconds * 1e6) - min(epoch_us(started_at))) / 1e6 AS wall_s,
+                  sum(seconds) AS summed_s FROM r)
+SELECT executions, executions - failures AS successes, failures, wall_s, summed_s, summed_s / executions AS mean_s,
+       CASE WHEN wall_s <> 0 THEN executions / wall_s END AS queries_per_s
+FROM a
+"""
+
+
 def write_run_report(runs: DataFrame, path: str) -> None:
     """Write the detail log and the per-session totals as UTF-8 CSV datasets.
 

@@ -402,3 +402,13 @@ def message_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_message_files(spark, data_dir)
     meters.consume_aggregate(messages.stream_totals(stream), f"{out}/result", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/result")
+
+
+def workload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals over every logged benchmark execution."""
+    return runlog.workload_summary(_runs(spark, data_dir))
+
+
+def load_concurrency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load outcomes, volume and throughput per concurrency level."""
+    return loads.load_concurrency_summary(_attempts(spark, data_dir))
