@@ -218,3 +218,32 @@ def test_meter_restart_resumes_without_double_counting(spark):
 def test_stream_totals_match_duckdb(spark, scale):
     folder = data_dir(scale)
     assert_matches_sql(jobs.message_stream_totals(spark, folder), duck_for(folder), msg.STREAM_TOTALS_SQL)
+
+
+def test_cumulative_throughput_other_interval(spark):
+    folder = data_dir("sf0.01")
+    m = spark.read.parquet(f"{folder}/market_messages.parquet")
+    fine = msg.cumulative_throughput(m, interval="15 minutes", seconds=900.0)
+    hourly = msg.cumulative_throughput(m)
+    total = {r.topic: (r.m, r.b) for r in m.groupBy("topic").agg(F.count("*").alias("m"),
+                                                                  F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("b")).collect()}
+    for df in (fine, hourly):
+        last = df.groupBy("topic").agg(F.max_by("cum_messages", "window_start").alias("m"),
+                                       F.max_by("cum_mib", "window_start").alias("mib")).collect()
+        for r in last:
+            assert r.m == total[r.topic][0] and r.mib == pytest.approx(total[r.topic][1] / 1048576.0)
+    assert fine.count() > hourly.count()
+
+
+def test_dedup_stream_restart_emits_no_record_twice(spark):
+    folder = data_dir("sf0.01")
+    con = duck_for(folder)
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # The second file repeats every record of the first (redeliveries) and adds the rest.
+    con.execute(f"""COPY (SELECT * FROM market_messages WHERE "offset" % 3 = 0) TO '{src}/a.parquet' (FORMAT parquet)""")
+    meters.consume_append(meters.dedup_stream(read_message_files(spark, src, pattern="*.parquet")), f"{out}/r", f"{out}/c")
+    con.execute(f"""COPY (SELECT * FROM market_messages) TO '{src}/b.parquet' (FORMAT parquet)""")
+    meters.consume_append(meters.dedup_stream(read_message_files(spark, src, pattern="*.parquet")), f"{out}/r", f"{out}/c")
+    got = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/r")
+    assert_rows_equal(rows_of(got), con.execute(msg.DEDUP_RECORDS_SQL).fetchall())

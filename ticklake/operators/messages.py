@@ -80,25 +80,27 @@ FROM market_messages GROUP BY 1, 2, 3
 """
 
 
-def cumulative_throughput(messages: DataFrame, hours: DataFrame | None = None) -> DataFrame:
-    """Hourly counts per topic with empty hours filled, elapsed time and running totals.
-
-    The running sums are batch windows over the hourly table (one row per
-    topic and hour), which is tiny next to the records. Pass ``hours`` to
-    reuse the output of ``hourly_traffic`` (for example a stream's sink).
+def cumulative_throughput(messages: DataFrame, hours: DataFrame | None = None,
+                          interval: str = "1 hour", seconds: float = 3600.0) -> DataFrame:
+    """Counts per topic and interval with empty intervals filled, elapsed time and running totals.
+
+    The running sums are batch windows over the interval table (one row per
+    topic and interval), which is tiny next to the records. Pass ``hours`` to
+    reuse the output of ``hourly_traffic`` (for example a stream's sink);
+    ``interval`` and ``seconds`` must describe the same length.
     """
-    hourly = hours if hours is not None else hourly_traffic(messages)
-    hourly = hourly.select("topic", "window_start", "messages", "bytes")
-    span = hourly.groupBy("topic").agg(F.min("window_start").alias("_lo"), F.max("window_start").alias("_hi"))
-    grid = span.select("topic", "_lo", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR")))
+    traffic = hours if hours is not None else hourly_traffic(messages, interval, seconds)
+    traffic = traffic.select("topic", "window_start", "messages", "bytes")
+    span = traffic.groupBy("topic").agg(F.min("window_start").alias("_lo"), F.max("window_start").alias("_hi"))
+    grid = span.select("topic", "_lo", F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {interval}")))
                        .alias("window_start"))
-    filled = grid.join(hourly, ["topic", "window_start"], "left").select(
+    filled = grid.join(traffic, ["topic", "window_start"], "left").select(
         "topic", "window_start", "_lo",
         F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
     w = Window.partitionBy("topic").orderBy("window_start") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    elapsed = (F.unix_micros("window_start") - F.unix_micros("_lo")) / F.lit(1e6) + F.lit(3600.0)
+    elapsed = (F.unix_micros("window_start") - F.unix_micros("_lo")) / F.lit(1e6) + F.lit(float(seconds))
     return filled.select(
         "topic", "window_start", "messages", "bytes", elapsed.alias("elapsed_s"),
         F.sum("messages").over(w).cast("long").alias("cum_messages"),
