@@ -84,3 +84,13 @@ def test_files_read_like_the_line_table(spark, scale):
         from_table = parsed.where(F.col("request_id") == req.request_id).select(*fields)
         assert Counter(tuple(r) for r in from_file.collect()) == Counter(tuple(r) for r in from_table.collect()), \
             req.request_id
+
+
+def test_load_csv_files_reports_size_and_rows(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    text = COLS + "\nex,AAA,10,11,1,buy,1.5,2\nex,BBB,12,13,2,sell,3,4\n"
+    _write(folder, "a.csv", text)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    out = ingest.load_csv_files(spark, folder, COLS, target, dt.date(2025, 1, 1), days=3, label="x").collect()[0]
+    assert (out.ok, out.rows, out.bytes) == (True, 6, 3 * len(text.encode()))
+    assert spark.read.parquet(target).select("event_date").distinct().count() == 3

@@ -13,13 +13,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+from ticklake.functions.joins import null_safe_on
 
 
 def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
@@ -39,9 +33,9 @@ def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
         F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias("_est")).checkpoint(eager=True)
     small = est.where(F.col("_est") < F.lit(exact_below)).select(*by)
     rows = df.select(*by, column)
-    exact = rows.join(small, _null_safe_on(rows, small, by), "left_semi") \
+    exact = rows.join(small, null_safe_on(rows, small, by), "left_semi") \
         .groupBy(*by).agg(F.count_distinct(column).alias("_exact"))
-    out = est.alias("e").join(exact.alias("x"), _null_safe_on(est, exact, by), "left")
+    out = est.alias("e").join(exact.alias("x"), null_safe_on(est, exact, by), "left")
     return out.select(*[F.col(f"e.{c}").alias(c) for c in by],
                       F.coalesce(F.col("x._exact"), F.col("e._est")).cast("long").alias(alias))
 

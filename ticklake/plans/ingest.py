@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ticklake.operators import csv_ingest
 from ticklake.schemas import TRADE_COLUMNS
+from ticklake.sources.csv_files import file_bytes, read_trade_csv
 
 
 def append_trades(df: DataFrame, target: str) -> None:
@@ -86,6 +87,19 @@ def load_trades(df: DataFrame, target: str, label: str, file_bytes: int | None =
     return spark.createDataFrame([row], LOAD_RUN_SCHEMA)
 
 
+def load_csv_files(spark: SparkSession, path: str, columns, target: str, start, days: int = 1,
+                   sep: str = ",", header: bool = True, label: str | None = None) -> DataFrame:
+    """Read CSV files, replay them over ``days`` days from ``start`` and load them as one labelled load.
+
+    Any bad line fails the whole load before anything is written. The
+    outcome's bytes are the files' total size, once per day loaded.
+    """
+    rows = read_trade_csv(spark, path, columns, sep=sep, header=header)
+    size = file_bytes(spark, path).agg(F.sum("length")).collect()[0][0] or 0
+    replayed = replay_days(rows.drop("source_file"), start, days)
+    return load_trades(replayed, target, label or f"load_{uuid.uuid4().hex[:8]}", file_bytes=size * days)
+
+
 def validated_requests(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The per-request validation summary, checkpointed (reliably) to the shared folder."""
     return csv_ingest.request_summary(lines, requests).checkpoint(eager=True)

@@ -49,3 +49,12 @@ def read_trade_csv(spark: SparkSession, path: str, columns: Sequence[str] | str,
               else F.lit(None).cast("string")).alias(f"_raw_{n}") for n in CSV_FIELD_TYPES]
     staged = fields.select("source_file", (F.size("_fields") == F.lit(len(names))).alias("_count_ok"), *picks)
     return type_fields(staged, ["source_file"])
+
+
+def file_bytes(spark: SparkSession, path: str) -> DataFrame:
+    """Size in bytes of each file under ``path`` (``path``, ``length``).
+
+    The binary-file source lists the files; selecting only the length and
+    path leaves the file contents unread.
+    """
+    return spark.read.format("binaryFile").load(path).select("path", "length")
