@@ -56,3 +56,20 @@ def test_partition_filter_reaches_the_scan(spark, tmp_path):
     trades = read_trades(spark, str(tmp_path / "t")).where("event_date = DATE'2025-11-10'")
     plan = _plan(trade_queries.symbol_counts(trades))
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2025-11-10" in plan
+
+
+def test_minute_bars_shuffle_once(spark):
+    plan = _plan(jobs.minute_bars(spark, data_dir("sf0.01")))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
+
+
+def test_dedup_write_shuffles_once(spark):
+    from ticklake.operators import quality
+    trades = spark.read.parquet(f"{data_dir('sf0.01')}/futures_trades.parquet")
+    plan = _plan(quality.dedup_trades_by_day(trades))
+    assert len(re.findall(r"Exchange ", plan)) == 1 and "rangepartitioning" in plan
+
+
+def test_exact_percentile_scales_without_whole_group_sort(spark):
+    plan = _plan(jobs.trade_size_p99_exact(spark, data_dir("sf0.01")))
+    assert "percentile(" not in plan.replace("percentile_approx(", "")

@@ -24,6 +24,11 @@ def dedup_trades(trades: DataFrame) -> DataFrame:
     return trades.select(*TRADE_COLUMNS).distinct()
 
 
+def dedup_trades_by_day(trades: DataFrame) -> DataFrame:
+    """Distinct trade rows, range-partitioned on (event_date, exchange, id) for writing by day."""
+    return trades.select(*TRADE_COLUMNS).repartitionByRange("event_date", "exchange", "id").distinct()
+
+
 TRADE_DEDUP_SQL = "SELECT DISTINCT * FROM futures_trades"
 
 
@@ -37,8 +42,7 @@ def write_dedup_trades(trades: DataFrame, target: str) -> DataFrame:
     across tasks by the sampled range bounds. The write replaces the whole
     target, so a rerun leaves the same table.
     """
-    rows = trades.select(*TRADE_COLUMNS).repartitionByRange("event_date", "exchange", "id").distinct()
-    rows.write.mode("overwrite").partitionBy("event_date").parquet(target)
+    dedup_trades_by_day(trades).write.mode("overwrite").partitionBy("event_date").parquet(target)
     return trades.sparkSession.read.parquet(target).select(*TRADE_COLUMNS)
 
 
