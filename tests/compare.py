@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and DuckDB or Python references."""
+"""Row comparison between Spark results and DuckDB or plain-Python results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Market and data-quality reports against DuckDB and brute-force references."""
+"""Market and data-quality reports against DuckDB and brute-force computations."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def test_trade_dedup_round_trip(spark, scale):
     assert out.count() == out.distinct().count()
 
 
-def _ewma_reference(frame: pd.DataFrame, alpha: float) -> list[tuple]:
+def _ewma_by_recursion(frame: pd.DataFrame, alpha: float) -> list[tuple]:
     out = []
     for symbol, g in frame.groupby("symbol", sort=False):
         e = None
@@ -66,7 +66,7 @@ def test_ewma_matches_recursion(spark, scale):
     daily = pd.DataFrame(con.execute("SELECT symbol, event_date, avg(price) AS avg_p FROM futures_trades "
                                      "WHERE symbol IS NOT NULL GROUP BY 1, 2").fetchall(),
                          columns=["symbol", "event_date", "avg_p"])
-    expected = _ewma_reference(daily, 0.2)
+    expected = _ewma_by_recursion(daily, 0.2)
     assert_rows_equal(rows_of(jobs.ewma_price(spark, folder)), expected, rel=1e-9)
 
 

@@ -39,7 +39,7 @@ def test_matches_duckdb(spark, scale, job, sql):
     assert_matches_sql(job(spark, folder), duck_for(folder), sql, rel=1e-9, abs_tol=1e-9)
 
 
-def parse_reference(value):
+def parse_by_rules(value):
     """Status and value of transaction_ts, straight from the payload rules."""
     if value is None:
         return "null_payload", None
@@ -76,20 +76,20 @@ def _records(folder):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_transaction_ts_extract_matches_reference(spark, scale):
+def test_transaction_ts_extract_matches_rules(spark, scale):
     folder = data_dir(scale)
-    expected = [(t, p, o) + parse_reference(v) for t, p, o, _, _, v in _records(folder)]
+    expected = [(t, p, o) + parse_by_rules(v) for t, p, o, _, _, v in _records(folder)]
     assert_rows_equal(rows_of(jobs.transaction_ts_extract(spark, folder)), expected)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_transaction_ts_stream_matches_reference(spark, scale):
+def test_transaction_ts_stream_matches_rules(spark, scale):
     folder = data_dir(scale)
     groups = defaultdict(lambda: {"messages": 0, "bytes": 0, "ok": 0, "missing": 0, "malformed": 0,
                                   "null_payload": 0, "last": None})
     for t, p, o, _, _, v in _records(folder):
         g = groups[(t, p)]
-        status, value = parse_reference(v)
+        status, value = parse_by_rules(v)
         g["messages"] += 1
         g["bytes"] += len(v) if v is not None else 0
         g[status] += 1
@@ -113,7 +113,7 @@ def test_payload_quality_and_lag(spark, scale):
     quality = Counter()
     lags = defaultdict(list)
     for (t, _, _), (ts, v) in seen.items():
-        status, value = parse_reference(v)
+        status, value = parse_by_rules(v)
         quality[(t, _utc_day(ts), status)] += 1
         if status == "ok":
             micros = round(ts.timestamp() * 1e6)
