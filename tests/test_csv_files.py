@@ -36,6 +36,7 @@ def test_reader_binds_by_position_and_flags_bad_lines(spark):
 
 
 def test_other_separator_and_no_header(spark):
+    # Made-up files for the test.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(folder, "t.csv", "ex\tAAA\t1\t2\t3\tbuy\t4\t5\n")
     _write(folder, "s.csv", "ex;BBB;1;;3;sell;6;7\n")
@@ -47,6 +48,7 @@ def test_other_separator_and_no_header(spark):
 
 
 def test_replay_and_load_outcomes(spark):
+    # Made-up files for the test; "bad" holds a deliberately invalid price.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(folder, "a.csv", COLS + "\nex,AAA,10,11,1,buy,1.5,2\nex,BBB,12,13,2,sell,3,4\n")
     _write(folder, "bad", COLS + "\nex,AAA,10,11,1,buy,x,2\n")
@@ -87,6 +89,7 @@ def test_files_read_like_the_line_table(spark, scale):
 
 
 def test_load_csv_files_reports_size_and_rows(spark):
+    # Made-up file for the test.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     text = COLS + "\nex,AAA,10,11,1,buy,1.5,2\nex,BBB,12,13,2,sell,3,4\n"
     _write(folder, "a.csv", text)

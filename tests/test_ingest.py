@@ -49,6 +49,7 @@ SWAPPED = "symbol,exchange,exchange_ts_ns,local_ts_ns,id,side,price,quantity"
 
 
 def test_edge_cases(spark):
+    # Made-up files for the test, with deliberately broken lines.
     files = {
         # The header names disagree with the real order: position wins.
         1: [SWAPPED, "ex,AAA,10,11,1,buy,1.5,2\r", "ex,BBB,12,13,2, sell, 3 ,4\r"],
@@ -83,6 +84,7 @@ def test_edge_cases(spark):
 
 
 def test_rerun_appends_again_with_new_labels(spark):
+    # Made-up one-line file for the test.
     lines = _lines(spark, {1: ["ex,AAA,10,11,1,buy,1.5,2"]})
     requests = _requests(spark, [(1, 1, COLS, ",", 0, 2)])
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/trades"
@@ -93,6 +95,7 @@ def test_rerun_appends_again_with_new_labels(spark):
 
 
 def test_reload_replaces_only_request_days(spark):
+    # Made-up table and files for the test; file 3 is deliberately bad.
     name = "reload_" + uuid.uuid4().hex[:8]
     base = [("OLD", 1, "ex", 1, 1, 1.0, 1.0, "buy", dt.date(2025, 1, d), dt.datetime(2025, 1, d, 12))
             for d in (1, 2, 3, 4)]

@@ -40,6 +40,7 @@ def test_matches_duckdb(spark, scale, job, sql):
 
 
 def _runs(spark, seconds, failures):
+    # Made-up run log for the test.
     start = dt.datetime(2025, 1, 1)
     rows = [(1, "t", 1, "q1", i + 1, s, ("ERROR: boom" if i in failures else "10"), start)
             for i, s in enumerate(seconds)]
@@ -57,6 +58,7 @@ def test_latency_summary_hand_values(spark):
 
 
 def test_load_run_report_hand_values(spark):
+    # Made-up loader log for the test.
     start = dt.datetime(2025, 1, 1)
     ok = '{"Status": "Success", "NumberLoadedRows": 5}'
     rows = [("a_1_2025-01-01_0000000a", 1, dt.date(2025, 1, 1), 3, start, 2.0, 200, ok, 10 ** 9),

@@ -71,6 +71,7 @@ def test_ewma_matches_recursion(spark, scale):
 
 
 def test_ewma_carries_over_null_days(spark):
+    # Made-up daily prices for the test.
     rows = [("A", "2025-01-01", 10.0), ("A", "2025-01-02", None), ("A", "2025-01-04", 20.0),
             ("B", "2025-01-01", None), ("B", "2025-01-02", 5.0)]
     df = spark.createDataFrame(rows, "symbol string, event_date string, price double") \
@@ -105,6 +106,7 @@ def test_daily_price_quantiles_rank_bounds(spark, scale):
 
 
 def test_histogram_bucket_edges(spark):
+    # Made-up trades for the test, on and next to powers of ten.
     rows = [("A", 10.0, 10.0), ("A", 1.0, 0.999), ("A", 0.1, 1.0), ("A", 5.0, 0.0), ("B", None, 1.0)]
     df = spark.createDataFrame(rows, "symbol string, price double, quantity double")
     got = sorted((r.symbol, r.bucket, r.trades) for r in market.trade_size_histogram(df).collect())

@@ -50,6 +50,7 @@ def test_distinct_ids_estimate_bounds(spark, scale):
 
 
 def test_distinct_estimate_large_group(spark):
+    # Made-up groups for the test: three large ones and one of 50 values.
     from ticklake.operators.sketches import distinct_count_estimate
     from pyspark.sql import functions as F
     df = spark.range(0, 300_000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7).alias("v")) \
