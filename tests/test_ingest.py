@@ -8,12 +8,11 @@ import tempfile
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from ticklake.operators import csv_ingest
 from ticklake.plans import ingest, jobs
-from ticklake.schemas import TRADE_COLUMNS, TRADE_SCHEMA
-from tests.compare import assert_matches_sql, assert_rows_equal, rows_of
+from ticklake.schemas import TRADE_SCHEMA
+from tests.compare import assert_matches_sql
 from tests.conftest import data_dir, duck_for
 
 LINES = "file_id long, file_name string, line_no long, line string"
