@@ -32,6 +32,8 @@ def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
     est = df.groupBy(*by).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias("_est")).checkpoint(eager=True)
     small = est.where(F.col("_est") < F.lit(exact_below)).select(*by)
+    if not small.limit(1).count():
+        return est.select(*by, F.col("_est").cast("long").alias(alias))
     rows = df.select(*by, column)
     exact = rows.join(small, null_safe_on(rows, small, by), "left_semi") \
         .groupBy(*by).agg(F.count_distinct(column).alias("_exact"))
