@@ -26,7 +26,8 @@ def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
     per-group estimates, one row per group, are checkpointed so that they are
     computed once. Sketches can still miss by one on tiny groups, so groups
     estimated below ``exact_below`` are recounted exactly; only their rows
-    (selected by a semi-join) take part in that second aggregation.
+    (selected by a semi-join) take part in that second aggregation, and
+    that second scan is skipped when no group is that small.
     """
     by = list(by)
     est = df.groupBy(*by).agg(
