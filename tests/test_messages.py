@@ -247,3 +247,14 @@ def test_dedup_stream_restart_emits_no_record_twice(spark):
     meters.consume_append(meters.dedup_stream(read_message_files(spark, src, pattern="*.parquet")), f"{out}/r", f"{out}/c")
     got = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/r")
     assert_rows_equal(rows_of(got), con.execute(msg.DEDUP_RECORDS_SQL).fetchall())
+
+
+def test_bounded_run_stops_and_keeps_state(spark):
+    folder = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = read_message_files(spark, folder)
+    meters.consume_aggregate(msg.stream_totals(stream), f"{out}/r", f"{out}/c", seconds=8.0)
+    got = {r.topic: r.messages for r in spark.read.parquet(f"{out}/r").collect()}
+    expected = dict(duck_for(folder).execute("SELECT topic, count(*) FROM market_messages GROUP BY 1").fetchall())
+    assert got == expected
+    assert not any(q.isActive for q in spark.streams.active)

@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ticklake",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, advisory_partition_mb: int = 256,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with UTC time, adaptive execution and no web UI.
 
-    On a cluster pass ``master=None`` and let spark-submit decide. Shuffle width
-    defaults to Spark's own value so that adaptive coalescing can size it.
+    On a cluster pass ``master=None`` and let spark-submit decide. Set
+    ``shuffle_partitions`` generously for large tables (for example a few
+    times the executor cores, or input size / 256 MB); adaptive execution
+    then coalesces small shuffle partitions towards ``advisory_partition_mb``
+    and splits skewed ones, so partitions fit executor memory either way.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "ticklake",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_partition_mb}m",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
