@@ -55,3 +55,19 @@ def test_backfill_batches_continue_ids(spark):
     assert day_rows.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(day_rows).count() == 0
     progress = backfill_progress(log).orderBy("event_date").collect()
     assert [(p.rows, p.cum_rows, p.batches) for p in progress] == [(2500, 2500, 3), (2500, 5000, 3)]
+
+
+def test_backfill_failure_logs_error_and_redo_completes(spark):
+    from ticklake.operators.backfill import backfill_restarts
+    from ticklake.plans.generate import BackfillError
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    blocker = f"{folder}/not-a-folder"
+    with open(blocker, "w") as f:
+        f.write("a plain file where the table should be")
+    with pytest.raises(BackfillError) as err:
+        backfill_trades(spark, blocker, DAY, days=2, rows_per_day=100, batch_rows=50, job_id=3)
+    rows = err.value.log.collect()
+    assert [(r.batch_no, r.status) for r in rows] == [(0, "error")] and rows[0].error
+    redo = backfill_trades(spark, f"{folder}/t", DAY, days=2, rows_per_day=100, batch_rows=50, job_id=3)
+    restarts = backfill_restarts(err.value.log.unionByName(redo)).collect()
+    assert len(restarts) == 1 and restarts[0].redone and restarts[0].rows_before == 0
