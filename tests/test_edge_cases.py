@@ -81,8 +81,8 @@ def test_volume_rollup(tiny):
 def test_price_anomalies_hand_values(spark):
     def frame(prices):
         # Made-up daily prices for the test, one trade per day.
-        rows = [("S", dt.date(2025, 1, 1) + dt.timedelta(days=i), float(p), 1.0) for i, p in enumerate(prices)]
-        return spark.createDataFrame(rows, "symbol string, event_date date, price double, quantity double")
+        rows = [("S", dt.date(2025, 1, 1) + dt.timedelta(days=i), float(p), 1.0, "buy") for i, p in enumerate(prices)]
+        return spark.createDataFrame(rows, "symbol string, event_date date, price double, quantity double, side string")
     flagged = tq.price_anomalies(frame([10, 10, 10, 10, 10, 100])).collect()
     assert len(flagged) == 1 and str(flagged[0].event_date) == "2025-01-06"
     assert flagged[0].ma14 == pytest.approx(25.0) and flagged[0].sd14 == pytest.approx(36.742346, rel=1e-6)
