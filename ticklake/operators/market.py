@@ -5,7 +5,8 @@ Rules shared by these plans:
 * Aggregate raw trades first (with partial aggregation on every scan task)
   and run windows only on the small per-day or per-venue results.
 * Where exact repeats must count once, deduplicate with a shuffle keyed on
-  the whole row, which spreads a hot symbol evenly, before aggregating.
+  the needed columns plus the trade key, which spreads a hot symbol evenly,
+  before aggregating.
 * Order statistics (open/close) use ``min_by``/``max_by`` on a struct of the
   tie-break columns instead of sorting a group.
 """
@@ -17,6 +18,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ticklake.functions.timecols import NS_PER_MINUTE, ns_floor_timestamp
 
 
+# Columns the bar reports need. They include the trade key (event_date,
+# exchange, id): rows equal in the key are copies of one trade, so distinct
+# rows of these columns are exactly the distinct trades, with a narrower shuffle.
+_BAR_COLUMNS = ["symbol", "exchange", "id", "exchange_ts_ns", "price", "quantity", "event_date"]
+
+
 def _notional() -> Column:
     return F.col("price") * F.col("quantity")
 
@@ -33,7 +40,7 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     reuse that partitioning, so the plan has a single shuffle.
     """
     rows = trades.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()) \
-        .withColumn("minute", ns_floor_timestamp("exchange_ts_ns", NS_PER_MINUTE))
+        .select(*_BAR_COLUMNS, ns_floor_timestamp("exchange_ts_ns", NS_PER_MINUTE).alias("minute"))
     rows = rows.repartition("symbol", "exchange", "minute").distinct()
     order = F.struct("exchange_ts_ns", "id", "event_date")
     return rows.groupBy("symbol", "exchange", "minute").agg(
@@ -62,7 +69,7 @@ def daily_ohlc(trades: DataFrame) -> DataFrame:
     the smaller id then the venue name ascending, close ties to the larger id
     then the venue name descending.
     """
-    rows = trades.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()).distinct()
+    rows = trades.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()).select(*_BAR_COLUMNS).distinct()
     order = F.struct("exchange_ts_ns", "id", "exchange")
     return rows.groupBy("symbol", "event_date").agg(
         F.min_by("price", order).alias("open"),
