@@ -290,8 +290,10 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per benchmark session."""
-    return runlog.query_run_report(_runs(spark, data_dir))
+    """Totals per benchmark session; also writes the detail log and the totals as CSV datasets."""
+    runs = _runs(spark, data_dir)
+    runlog.write_run_report(runs, fresh_path(spark, "query-run-report"))
+    return runlog.query_run_report(runs)
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
