@@ -252,10 +252,15 @@ def hourly_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def message_meter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the recorded topic as a stream into an hourly traffic table."""
+    """Consume the recorded topic as a stream into an hourly traffic table and running topic totals.
+
+    Returns the hourly table; the running totals per topic are written next
+    to it (``totals``), each stream with its own checkpoint.
+    """
     out = fresh_path(spark, "message-meter")
     stream = read_message_files(spark, data_dir)
     meters.consume_aggregate(meters.message_meter(stream), f"{out}/result", f"{out}/checkpoint")
+    meters.consume_aggregate(messages.stream_totals(stream), f"{out}/totals", f"{out}/totals-checkpoint")
     return spark.read.parquet(f"{out}/result")
 
 
