@@ -73,3 +73,26 @@ def test_dedup_write_shuffles_once(spark):
 def test_exact_percentile_scales_without_whole_group_sort(spark):
     plan = _plan(jobs.trade_size_p99_exact(spark, data_dir("sf0.01")))
     assert "percentile(" not in plan.replace("percentile_approx(", "")
+
+
+def _exchanges_over_raw_rows(plan: str) -> list[str]:
+    """Hash exchanges that would shuffle raw scanned rows: no aggregate between them and the scan."""
+    lines = [ln for ln in plan.split("\n") if ln.strip()]
+    bad = []
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" not in line:
+            continue
+        for below in lines[i + 1:]:
+            if "Aggregate" in below:
+                break
+            if "FileScan" in below:
+                bad.append(line.strip()[:120])
+                break
+    return bad
+
+
+@pytest.mark.parametrize("job", [j for j in TWELVE if j is not jobs.distinct_trade_ids], ids=lambda j: j.__name__)
+def test_only_partial_aggregates_cross_a_shuffle(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    assert "Exchange hashpartitioning" in plan or "Exchange SinglePartition" in plan or job is jobs.trade_count
+    assert _exchanges_over_raw_rows(plan) == [], plan
