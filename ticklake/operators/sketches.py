@@ -43,16 +43,6 @@ def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
                       F.coalesce(F.col("x._exact"), F.col("e._est")).cast("long").alias(alias))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce exact counts to at most k counters, as a Misra-Gries summary."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.002,
                   alias: str = "est_messages") -> DataFrame:
     """Keys holding at least a ``phi`` share of non-null keys, one bounded pass.
@@ -67,11 +57,21 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.002
     key_type = df.schema[key].dataType
     schema = T.StructType([T.StructField("_key", key_type), T.StructField("_c", T.LongType())])
 
+    # The task function and its helper are nested so that they are shipped to
+    # the Python workers by value: executors need pandas, not this package.
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def reduce_to_k(counts: pd.Series) -> pd.Series:
+            """Misra-Gries reduction of exact counts to at most k counters."""
+            if len(counts) <= k:
+                return counts
+            ordered = counts.sort_values(ascending=False)
+            kept = ordered.iloc[:k] - ordered.iloc[k]
+            return kept[kept > 0]
+
         state = pd.Series(dtype="int64")
         for batch in batches:
             merged = state.add(batch["_key"].value_counts(), fill_value=0).astype("int64")
-            state = _misra_gries(merged, k)
+            state = reduce_to_k(merged)
         if len(state):
             yield pd.DataFrame({"_key": list(state.index), "_c": state.values.astype("int64")})
 
