@@ -58,16 +58,17 @@ def test_partition_filter_reaches_the_scan(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2025-11-10" in plan
 
 
-def test_minute_bars_shuffle_once(spark):
+def test_minute_bars_shuffle_only_aggregates(spark):
     plan = _plan(jobs.minute_bars(spark, data_dir("sf0.01")))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
+    assert _exchanges_over_raw_rows(plan) == [], plan
 
 
-def test_dedup_write_shuffles_once(spark):
+def test_dedup_write_collapses_copies_before_any_shuffle(spark):
     from ticklake.operators import quality
     trades = spark.read.parquet(f"{data_dir('sf0.01')}/futures_trades.parquet")
     plan = _plan(quality.dedup_trades_by_day(trades))
-    assert len(re.findall(r"Exchange ", plan)) == 1 and "rangepartitioning" in plan
+    assert "rangepartitioning" in plan
+    assert _exchanges_over_raw_rows(plan) == [] and "Exchange rangepartitioning" not in plan.split("HashAggregate")[-1]
 
 
 def test_exact_percentile_scales_without_whole_group_sort(spark):

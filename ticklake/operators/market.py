@@ -35,13 +35,14 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     floors of ``exchange_ts_ns``. Open is the earliest trade (ties: smaller id,
     then earlier load day), close the latest (ties: larger id, later day).
 
-    The rows are hash-partitioned once by (symbol, exchange, minute): a key
-    fine enough never to be hot. Deduplication and the bar aggregation both
-    reuse that partitioning, so the plan has a single shuffle.
+    De-duplication runs as an aggregation with a map-side partial step, so
+    even a row repeated across a third of the table crosses the shuffle once
+    per task; the bars then aggregate partially before their own shuffle. No
+    raw rows are ever partitioned by a key that could be hot.
     """
     rows = trades.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()) \
-        .select(*_BAR_COLUMNS, ns_floor_timestamp("exchange_ts_ns", NS_PER_MINUTE).alias("minute"))
-    rows = rows.repartition("symbol", "exchange", "minute").distinct()
+        .select(*_BAR_COLUMNS).distinct() \
+        .withColumn("minute", ns_floor_timestamp("exchange_ts_ns", NS_PER_MINUTE))
     order = F.struct("exchange_ts_ns", "id", "event_date")
     return rows.groupBy("symbol", "exchange", "minute").agg(
         F.min_by("price", order).alias("open"),

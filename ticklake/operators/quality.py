@@ -25,8 +25,14 @@ def dedup_trades(trades: DataFrame) -> DataFrame:
 
 
 def dedup_trades_by_day(trades: DataFrame) -> DataFrame:
-    """Distinct trade rows, range-partitioned on (event_date, exchange, id) for writing by day."""
-    return trades.select(*TRADE_COLUMNS).repartitionByRange("event_date", "exchange", "id").distinct()
+    """Distinct trade rows, range-partitioned on (event_date, exchange, id) for writing by day.
+
+    ``distinct`` first: its map-side partial step collapses copies before the
+    shuffle, so a row repeated across a third of the table costs one row per
+    task. Only then are the distinct rows range-partitioned, which keeps each
+    task to a slice of one or two days and splits a large day by sampled bounds.
+    """
+    return dedup_trades(trades).repartitionByRange("event_date", "exchange", "id")
 
 
 TRADE_DEDUP_SQL = "SELECT DISTINCT * FROM futures_trades"
@@ -35,12 +41,9 @@ TRADE_DEDUP_SQL = "SELECT DISTINCT * FROM futures_trades"
 def write_dedup_trades(trades: DataFrame, target: str) -> DataFrame:
     """Write the deduplicated table, partitioned by ``event_date``, and read it back.
 
-    Rows are range-partitioned on (event_date, exchange, id) before the
-    de-duplication, which that partitioning already satisfies: one shuffle,
-    each task holds a contiguous slice of one or two days (so it writes one
-    or two files instead of one per day), and a large day is still split
-    across tasks by the sampled range bounds. The write replaces the whole
-    target, so a rerun leaves the same table.
+    Distinct rows are range-partitioned on (event_date, exchange, id), so
+    each task writes one or two day folders instead of one file per day. The
+    write replaces the whole target, so a rerun leaves the same table.
     """
     dedup_trades_by_day(trades).write.mode("overwrite").partitionBy("event_date").parquet(target)
     return trades.sparkSession.read.parquet(target).select(*TRADE_COLUMNS)
