@@ -55,7 +55,7 @@ def test_edge_cases(spark):
         2: ["ex;CCC;20;21;3;buy;5;6"],
         3: [COLS],
         4: [COLS, "ex,DDD,1,2,3,buy,7,8", "ex,EEE,1,2,3,buy"],
-        5: [COLS, "ex,FFF,1,2,3,buy,N/A,8", "", "ex,GGG,1,2,3,sell,1e5,8"],
+        5: [COLS, "ex,FFF,1,2,3,buy,N/A,8", "", "ex,GGG,1,2,3,sell,1e5,8", "ex,III,1,2,3,sell,1,8\r\r"],
         6: ["ex\tHHH\t1\t\t4\tbuy\t\t9"],
     }
     reqs = [(1, 1, COLS, ",", 1, 2), (2, 2, COLS, ";", 0, 1), (3, 3, COLS, ",", 1, 3),
@@ -63,7 +63,7 @@ def test_edge_cases(spark):
                                                                  "local_ts_ns,id,side,price,quantity", "\t", 0, 1)]
     lines, requests = _lines(spark, files), _requests(spark, reqs)
     bad = sorted((r.request_id, r.line_no, r.reason) for r in csv_ingest.bad_lines(lines, requests).collect())
-    assert bad == [(4, 3, "field_count"), (5, 2, "bad_number"), (5, 4, "bad_number")]
+    assert bad == [(4, 3, "field_count"), (5, 2, "bad_number"), (5, 4, "bad_number"), (5, 5, "bad_number")]
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/trades"
     outcomes = ingest.load_csv_requests(lines, requests, target, run_token="t").collect()
     loaded = spark.read.schema(TRADE_SCHEMA).parquet(target)

@@ -135,8 +135,8 @@ def load_label_check(attempts: DataFrame) -> DataFrame:
     n = F.size(parts)
     four = n >= F.lit(4)
     conc_txt, date_txt = F.element_at(parts, -3), F.element_at(parts, -2)
-    label_conc = F.when(four & conc_txt.rlike(r"^[+-]?[0-9]+$"), conc_txt.try_cast("int"))
-    label_date = F.when(four & date_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    label_conc = F.when(four & conc_txt.rlike(r"^[+-]?[0-9]+\z"), conc_txt.try_cast("int"))
+    label_date = F.when(four & date_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                         F.call_function("try_to_date", date_txt, F.lit("yyyy-MM-dd")))
     suffix = F.when(four, F.element_at(parts, -1))
     prefix = F.when(four, F.array_join(F.slice(parts, F.lit(1), n - F.lit(3)), "_"))
@@ -144,7 +144,7 @@ def load_label_check(attempts: DataFrame) -> DataFrame:
                    label_date.alias("label_date"), suffix.alias("suffix"), "concurrency", "event_date")
     consistent = F.coalesce((F.col("label_concurrency") == F.col("concurrency"))
                             & (F.col("label_date") == F.col("event_date"))
-                            & F.col("suffix").rlike("^[0-9a-f]{8}$"), F.lit(False))
+                            & F.col("suffix").rlike(r"^[0-9a-f]{8}\z"), F.lit(False))
     return out.select("label", "prefix", "label_concurrency", "label_date", "suffix", consistent.alias("consistent"))
 
 
