@@ -258,3 +258,19 @@ def test_bounded_run_stops_and_keeps_state(spark):
     expected = dict(duck_for(folder).execute("SELECT topic, count(*) FROM market_messages GROUP BY 1").fetchall())
     assert got == expected
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_live_source_runs_for_a_bounded_time(spark):
+    # Made-up messages: Spark's rate source shaped like topic records.
+    rate = spark.readStream.format("rate").option("rowsPerSecond", 200).load()
+    live = rate.select(F.lit("t").alias("topic"), (F.col("value") % 4).cast("int").alias("partition"),
+                       F.col("value").alias("offset"), "timestamp",
+                       F.col("value").cast("string").cast("binary").alias("key"),
+                       F.concat(F.lit('{"transaction_ts":'), F.col("value").cast("string"), F.lit("}"))
+                       .cast("binary").alias("value"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    meters.consume_aggregate(meters.transaction_ts_meter(live), f"{out}/r", f"{out}/c", seconds=6.0)
+    got = spark.read.parquet(f"{out}/r").collect()
+    assert {r.partition for r in got} == {0, 1, 2, 3}
+    assert all(r.messages == r.ok and r.last_transaction_ts % 4 == r.partition for r in got)
+    assert not any(q.isActive for q in spark.streams.active)
