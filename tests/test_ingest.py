@@ -126,7 +126,7 @@ def test_query_suite_logs_every_query(spark):
     log = suite.run_suite(spark, "suite_trades", out, run_id=7).collect()
     assert [r.query_id for r in log] == list(range(1, 13))
     assert all(r.result_rows.isdigit() and r.seconds > 0 for r in log)
-    assert spark.read.parquet(f"{out}/q1").count() == int(log[0].result_rows)
+    assert spark.read.parquet(f"{out}/q1/repeat=1").count() == int(log[0].result_rows)
     assert spark.read.option("header", True).csv(f"{out}/report/detail").count() == 12
 
 

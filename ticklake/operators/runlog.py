@@ -87,15 +87,16 @@ FROM a
 """
 
 
-def write_run_report(runs: DataFrame, path: str) -> None:
+def write_run_report(runs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the detail log and the per-session totals as UTF-8 CSV datasets.
 
     ``<path>/detail`` has the header ``id,name,repeat,seconds,result_rows``;
-    ``<path>/totals`` holds ``query_run_report``.
+    ``<path>/totals`` holds ``query_run_report``. By default neither may
+    exist yet; pass ``mode="overwrite"`` to replace them.
     """
     detail = runs.select(F.col("query_id").alias("id"), "name", "repeat", "seconds", "result_rows")
-    detail.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(f"{path}/detail")
-    query_run_report(runs).write.mode("overwrite").option("header", True) \
+    detail.write.mode(mode).option("header", True).option("encoding", "UTF-8").csv(f"{path}/detail")
+    query_run_report(runs).write.mode(mode).option("header", True) \
         .option("encoding", "UTF-8").csv(f"{path}/totals")
 
 

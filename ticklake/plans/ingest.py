@@ -137,10 +137,13 @@ def load_outcomes(summary: DataFrame, seconds: float, run_token: str) -> DataFra
         F.lit(float(seconds)).alias("seconds"))
 
 
-def write_bad_lines(lines: DataFrame, requests: DataFrame, target: str) -> DataFrame:
-    """Write the quarantined lines to their own table and return per-request bad-line counts."""
+def write_bad_lines(lines: DataFrame, requests: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the quarantined lines to their own table and return per-request bad-line counts.
+
+    By default the target must not exist yet; pass ``mode="overwrite"`` to replace it.
+    """
     bad = csv_ingest.bad_lines(lines, requests)
-    bad.write.mode("overwrite").parquet(target)
+    bad.write.mode(mode).parquet(target)
     stored = lines.sparkSession.read.parquet(target)
     return requests.select("request_id").join(
         stored.groupBy("request_id").agg(F.count(F.lit(1)).alias("bad_lines")), "request_id", "left") \

@@ -33,8 +33,9 @@ def run_suite(spark: SparkSession, source: str, out_dir: str, run_id: int = 1, r
               only: Iterable[int] | None = None, share_daily: bool = True) -> DataFrame:
     """Run the benchmark queries against ``source`` and return the run log.
 
-    Results go to ``<out_dir>/q<id>``; the log and session totals are written
-    as CSV under ``<out_dir>/report``.
+    Results go to ``<out_dir>/q<id>/repeat=<n>``; the log and session totals
+    are written as CSV under ``<out_dir>/report``. Nothing under ``out_dir``
+    may exist yet; the suite never replaces earlier output.
     """
     wanted = set(only) if only is not None else None
     trades = read_trades(spark, source)
@@ -52,7 +53,7 @@ def run_suite(spark: SparkSession, source: str, out_dir: str, run_id: int = 1, r
                     result = fn(trades, **kwargs)
                     seen = Observation(f"q{query_id}_{repeat}")
                     result.observe(seen, F.count(F.lit(1)).alias("rows")) \
-                        .write.mode("overwrite").parquet(f"{out_dir}/q{query_id}")
+                        .write.parquet(f"{out_dir}/q{query_id}/repeat={repeat}")
                     outcome = str(seen.get["rows"])
                 except Exception as exc:
                     outcome = ("ERROR: " + str(exc))[:207]
