@@ -97,3 +97,20 @@ def test_load_csv_files_reports_size_and_rows(spark):
     out = ingest.load_csv_files(spark, folder, COLS, target, dt.date(2025, 1, 1), days=3, label="x").collect()[0]
     assert (out.ok, out.rows, out.bytes) == (True, 6, 3 * len(text.encode()))
     assert spark.read.parquet(target).select("event_date").distinct().count() == 3
+
+
+def test_append_to_a_catalog_table(spark):
+    import uuid
+    name = "appended_" + uuid.uuid4().hex[:8]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up file for the test.
+    _write(folder, "a.csv", COLS + "\nex,AAA,10,11,1,buy,1.5,2\n")
+    rows = ingest.stamp_date(read_trade_csv(spark, folder, COLS), dt.date(2025, 1, 1))
+    spark.sql(f"CREATE TABLE {name} (symbol string, id bigint, exchange string, exchange_ts_ns bigint, "
+              f"local_ts_ns bigint, price double, quantity double, side string, etl_time timestamp, "
+              f"event_date date) USING parquet PARTITIONED BY (event_date) "
+              f"LOCATION '{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/t'")
+    ingest.append_trades(rows, name)
+    ingest.append_trades(rows, name)
+    assert spark.table(name).count() == 2
+    assert spark.table(name).where("symbol = 'AAA' AND price = 1.5 AND event_date = DATE'2025-01-01'").count() == 2

@@ -32,14 +32,18 @@ from ticklake.sources.csv_files import file_bytes, read_trade_csv
 def append_trades(df: DataFrame, target: str) -> None:
     """Append trade rows to a Parquet folder (path) or a catalog table (name).
 
-    Paths are written partitioned by ``event_date``; tables bind columns by
-    name, which serves session-catalog and Iceberg tables alike.
+    Paths are written partitioned by ``event_date``. An existing table is
+    appended to in its own column order (session-catalog and Iceberg tables
+    alike); a table that does not exist yet is created partitioned by
+    ``event_date`` in the session's warehouse.
     """
     rows = df.select(*TRADE_COLUMNS)
     if "/" in target:
         rows.write.mode("append").partitionBy("event_date").parquet(target)
+    elif df.sparkSession.catalog.tableExists(target):
+        rows.select(*df.sparkSession.table(target).columns).write.insertInto(target)
     else:
-        rows.write.mode("append").saveAsTable(target)
+        rows.write.mode("append").partitionBy("event_date").saveAsTable(target)
 
 
 def stamp_date(df: DataFrame, day) -> DataFrame:
