@@ -30,6 +30,10 @@ def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
     that second scan is skipped when no group is that small.
     """
     by = list(by)
+    if not by:
+        # One group over all rows: a constant key keeps every join an equi-join.
+        out = distinct_count_estimate(df.withColumn("_all", F.lit(0)), ["_all"], column, lg_k, exact_below, alias)
+        return out.drop("_all")
     est = df.groupBy(*by).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias("_est")).checkpoint(eager=True)
     small = est.where(F.col("_est") < F.lit(exact_below)).select(*by)
