@@ -34,8 +34,12 @@ def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
         # One group over all rows: a constant key keeps every join an equi-join.
         out = distinct_count_estimate(df.withColumn("_all", F.lit(0)), ["_all"], column, lg_k, exact_below, alias)
         return out.drop("_all")
+    sketched = F.col(column)
+    if not isinstance(df.schema[column].dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        # The sketch takes integers, strings and bytes; other values enter as a 64-bit hash.
+        sketched = F.when(sketched.isNotNull(), F.xxhash64(sketched))
     est = df.groupBy(*by).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias("_est")).checkpoint(eager=True)
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketched, lg_k)).alias("_est")).checkpoint(eager=True)
     small = est.where(F.col("_est") < F.lit(exact_below)).select(*by)
     if not small.limit(1).count():
         return est.select(*by, F.col("_est").cast("long").alias(alias))
