@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from ticklake.functions.joins import null_safe_on
+from ticklake.session import reliable_checkpoint
 
 
 def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
@@ -38,8 +39,8 @@ def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
     if not isinstance(df.schema[column].dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
         # The sketch takes integers, strings and bytes; other values enter as a 64-bit hash.
         sketched = F.when(sketched.isNotNull(), F.xxhash64(sketched))
-    est = df.groupBy(*by).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(sketched, lg_k)).alias("_est")).checkpoint(eager=True)
+    est = reliable_checkpoint(df.groupBy(*by).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketched, lg_k)).alias("_est")))
     small = est.where(F.col("_est") < F.lit(exact_below)).select(*by)
     if not small.limit(1).count():
         return est.select(*by, F.col("_est").cast("long").alias(alias))

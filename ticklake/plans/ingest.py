@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ticklake.operators import csv_ingest
 from ticklake.schemas import TRADE_COLUMNS
+from ticklake.session import reliable_checkpoint
 from ticklake.sources.csv_files import file_bytes, read_trade_csv
 
 
@@ -106,7 +107,7 @@ def load_csv_files(spark: SparkSession, path: str, columns, target: str, start,
 
 def validated_requests(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The per-request validation summary, checkpointed (reliably) to the shared folder."""
-    return csv_ingest.request_summary(lines, requests).checkpoint(eager=True)
+    return reliable_checkpoint(csv_ingest.request_summary(lines, requests))
 
 
 def load_csv_requests(lines: DataFrame, requests: DataFrame, target: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ticklake",
@@ -53,6 +53,19 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and cut its lineage (eagerly).
+
+    Uses the SparkContext's checkpoint folder, taking it from the session's
+    ``spark.checkpoint.dir`` setting when the context has none yet. A lost
+    executor cannot take the result with it, unlike a local checkpoint.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one job's output."""
     return f"{shared_dir(spark)}/ticklake/{name}-{uuid.uuid4().hex[:12]}"
