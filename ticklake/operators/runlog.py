@@ -2,7 +2,7 @@
 
 A run log has one row per executed query (``run_id`` is a benchmark
 session). Exactly repeated log rows count once. Failed executions carry a
-duration and count in every time and rate, as in the benchmark tooling;
+duration and count in every time and rate, since they used that time;
 ``include_failed=False`` leaves them out of the latency summary.
 
 Percentiles interpolate linearly at rank (n-1)*p. Spark's exact
