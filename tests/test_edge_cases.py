@@ -100,7 +100,7 @@ def test_approximate_p99_rank_bound(spark, scale):
     values = {s: v for s, v in duck_for(folder).execute(
         "SELECT symbol, list(quantity ORDER BY quantity) FROM futures_trades WHERE quantity IS NOT NULL "
         "GROUP BY symbol").fetchall()}
-    got = tq.trade_size_p99(spark.read.parquet(f"{folder}/futures_trades.parquet"), limit=None).collect()
+    got = tq.trade_size_percentile(spark.read.parquet(f"{folder}/futures_trades.parquet"), limit=None).collect()
     for r in got:
         xs = values.get(r.symbol)
         if not xs:

@@ -24,7 +24,7 @@ from tests.conftest import data_dir, duck_for
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 SQL_CASES = [
-    (jobs.message_meter_stream, msg.HOURLY_TRAFFIC_SQL),
+    (jobs.message_meter_stream, msg.HOURLY_THROUGHPUT_SQL),
     (jobs.cumulative_throughput, msg.CUMULATIVE_THROUGHPUT_SQL),
     (jobs.throughput_summary, msg.THROUGHPUT_SUMMARY_SQL),
     (jobs.key_traffic, msg.KEY_TRAFFIC_SQL),
@@ -206,7 +206,7 @@ def test_meter_restart_resumes_without_double_counting(spark):
     stream = read_message_files(spark, src, pattern="*.parquet")
     meters.consume_aggregate(meters.message_meter(stream), f"{out}/r", f"{out}/c")
     resumed = spark.read.parquet(f"{out}/r")
-    assert_rows_equal(rows_of(resumed), con.execute(msg.HOURLY_TRAFFIC_SQL).fetchall())
+    assert_rows_equal(rows_of(resumed), con.execute(msg.HOURLY_THROUGHPUT_SQL).fetchall())
     fresh = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     meters.consume_aggregate(meters.message_meter(read_message_files(spark, src, pattern="*.parquet")),
                              f"{fresh}/r", f"{fresh}/c")

@@ -60,8 +60,11 @@ FROM market_messages GROUP BY topic
 """
 
 
-def hourly_traffic(messages: DataFrame, interval: str = "1 hour", seconds: float = 3600.0) -> DataFrame:
-    """Messages, bytes and rates per topic and hour of record time (stream-safe)."""
+def interval_throughput(messages: DataFrame, interval: str = "1 hour", seconds: float = 3600.0) -> DataFrame:
+    """Messages, bytes and rates per topic and interval of record time, hourly by default (stream-safe).
+
+    ``seconds`` is the interval's length, used for the per-second rates.
+    """
     agg = messages.groupBy("topic", F.window("timestamp", interval).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum(payload_bytes()).alias("bytes"))
     return agg.select(
@@ -71,7 +74,7 @@ def hourly_traffic(messages: DataFrame, interval: str = "1 hour", seconds: float
         (F.col("bytes") / F.lit(MIB) / F.lit(seconds)).alias("mib_per_s"))
 
 
-HOURLY_TRAFFIC_SQL = """
+HOURLY_THROUGHPUT_SQL = """
 SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
        time_bucket(INTERVAL 1 HOUR, "timestamp") + INTERVAL 1 HOUR AS window_end,
        count(*) AS messages, sum(coalesce(octet_length(value), 0))::BIGINT AS bytes,
@@ -86,10 +89,10 @@ def cumulative_throughput(messages: DataFrame, hours: DataFrame | None = None,
 
     The running sums are batch windows over the interval table (one row per
     topic and interval), which is tiny next to the records. Pass ``hours`` to
-    reuse the output of ``hourly_traffic`` (for example a stream's sink);
+    reuse the output of ``interval_throughput`` (for example a stream's sink);
     ``interval`` and ``seconds`` must describe the same length.
     """
-    traffic = hours if hours is not None else hourly_traffic(messages, interval, seconds)
+    traffic = hours if hours is not None else interval_throughput(messages, interval, seconds)
     traffic = traffic.select("topic", "window_start", "messages", "bytes")
     span = traffic.groupBy("topic").agg(F.min("window_start").alias("_lo"), F.max("window_start").alias("_hi"))
     grid = span.select("topic", "_lo", F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {interval}")))

@@ -63,12 +63,12 @@ def daily_symbol_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_size_p99(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 99th percentile of trade size per symbol."""
-    return tq.trade_size_p99(_trades(spark, data_dir))
+    return tq.trade_size_percentile(_trades(spark, data_dir))
 
 
 def trade_size_p99_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 99th percentile of trade size per symbol."""
-    return tq.trade_size_p99_exact(_trades(spark, data_dir))
+    return tq.trade_size_percentile(_trades(spark, data_dir), exact=True)
 
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def distinct_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_trade_ids_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct trade ids per symbol."""
-    return tq.distinct_trades_exact(_trades(spark, data_dir))
+    return tq.distinct_trades(_trades(spark, data_dir), exact=True)
 
 
 def symbol_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
