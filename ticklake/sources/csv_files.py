@@ -4,7 +4,8 @@ Spark's CSV source does the file handling: input splits, line endings, the
 header line of each file and blank lines. It is asked for whole lines (a
 separator that never occurs, quoting off, spaces kept), and each line is then
 split, typed and checked exactly as the line-table loader does, so both
-routes accept and reject the same lines.
+routes accept and reject the same lines, except that the CSV source skips
+lines holding only spaces, which the line-table loader rejects.
 """
 
 from __future__ import annotations
