@@ -29,6 +29,7 @@ CASES = [
     (jobs.backfill_restarts, backfill.BACKFILL_RESTARTS_SQL),
     (jobs.workload_summary, runlog.WORKLOAD_SUMMARY_SQL),
     (jobs.load_concurrency_summary, loads.LOAD_CONCURRENCY_SUMMARY_SQL),
+    (jobs.latency_summary_successes, runlog.LATENCY_SUMMARY_SUCCESSES_SQL),
 ]
 
 

@@ -140,6 +140,14 @@ FROM (SELECT DISTINCT * FROM query_runs) GROUP BY query_id, name
 """
 
 
+LATENCY_SUMMARY_SUCCESSES_SQL = """
+SELECT query_id, name, min(seconds) AS min_s, avg(seconds) AS avg_s, quantile_cont(seconds, 0.5) AS p50_s,
+       quantile_cont(seconds, 0.95) AS p95_s, quantile_cont(seconds, 0.99) AS p99_s, max(seconds) AS max_s,
+       count(*) AS runs
+FROM (SELECT DISTINCT * FROM query_runs) WHERE NOT starts_with(result_rows, 'ERROR:') GROUP BY query_id, name
+"""
+
+
 def query_error_summary(runs: DataFrame) -> DataFrame:
     """Failed executions grouped by query and error text, with sessions and first/last time."""
     prefix = ERROR_PREFIX + " "

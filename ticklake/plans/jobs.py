@@ -311,6 +311,11 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.latency_summary(_runs(spark, data_dir))
 
 
+def latency_summary_successes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration statistics per query over successful executions only."""
+    return runlog.latency_summary(_runs(spark, data_dir), include_failed=False)
+
+
 def query_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed executions per query and error text."""
     return runlog.query_error_summary(_runs(spark, data_dir))
