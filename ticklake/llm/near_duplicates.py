@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from ticklake.llm.columns import put_back, set_aside
 from ticklake.llm.components import connected_components
 from ticklake.llm.neighbours import row_key
 from ticklake.llm.words import mix, sequence_hashes, slices, word_hashes
@@ -201,7 +202,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8
 
     ``kept`` marks the document that stands for its component. A document
     without words is its own component. Rows without an id take their
-    component's id and are kept only where no row of it has an id.
+    component's id and are kept only where no row of it has an id. Columns of
+    these names in ``documents`` are replaced.
     """
     docs = documents.withColumn("_key", row_key("text"))
     found = near_duplicate_classes(docs.select(F.col("_key").alias("key"), F.coalesce("text", F.lit("")).alias("text")),
@@ -216,6 +218,6 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One document of each component: that with the smallest ``doc_id``; documents without words all stay."""
-    marked = near_duplicates(documents, words, threshold).where("kept")
-    blank = marked.where("n_shingles = 0")
-    return marked.where("n_shingles > 0").dropDuplicates(["component_id"]).union(blank).select(*documents.columns)
+    marked = near_duplicates(set_aside(documents), words, threshold).where("kept")
+    single = marked.where("n_shingles > 0").dropDuplicates(["component_id"])
+    return put_back(single.union(marked.where("n_shingles = 0")), documents)
