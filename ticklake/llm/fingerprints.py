@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ticklake.llm.neighbours import row_key, with_neighbours
+from ticklake.llm.neighbours import beside, row_key, with_neighbours
 
 #: A clause ends behind punctuation that white space follows.
 CLAUSE_END = r"(?<=[.,;:!?])(?=\s)"
@@ -66,15 +66,13 @@ def edit_fingerprints(documents: DataFrame) -> DataFrame:
         "key", row_key("doc_id", "text"))
     places = with_neighbours(docs.select("doc_id", "key").distinct(), ["doc_id", "key"], ["doc_id", "key"])
     highest = docs.agg(F.max(F.struct("doc_id", "key"))["key"]).head()[0]
-    follows = places.select("key", F.coalesce(F.col("before")["key"], F.lit(highest)).alias("next_key"))
-    texts = docs.groupBy("key").agg(F.first("text").alias("next_text")).withColumnRenamed("key", "next_key")
+    follows = places.select("key", F.coalesce(F.col("before")["key"], F.lit(highest)).alias("other_key"))
+    following = F.col("other")["text"]
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"),
-                      F.substring("next_text", F.lit(1), half))
-    prints = (docs.join(follows, "key").join(texts, "next_key")
-              .select("doc_id", F.length("text").cast("long").alias("n_chars"), "text", "next_text",
-                      edited.alias("edited"))
-              .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring(following, F.lit(1), half))
+    prints = (beside(docs, follows, ["text"])
+              .select("doc_id", "text", following.alias("next_text"), edited.alias("edited"))
+              .select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                       fingerprint(F.col("text")).alias("fingerprint"),
                       fingerprint(F.col("edited")).alias("edited_fingerprint"),
                       fingerprint(F.col("next_text")).alias("next_fingerprint")))

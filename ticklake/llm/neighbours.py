@@ -32,3 +32,15 @@ def with_neighbours(rows: DataFrame, order: list[str], carried: list[str]) -> Da
             .join(ends, "_part", "left")
             .withColumns({"before": F.coalesce("before", "_last"), "after": F.coalesce("after", "_first")})
             .drop("_part", "_last", "_first"))
+
+
+def beside(rows: DataFrame, links: DataFrame, values: list[str]) -> DataFrame:
+    """Add ``other``: the ``values`` of the row that ``links`` (``key``, ``other_key``) sets beside each row.
+
+    Rows travel twice, once to their own key and once to the other's. Rows that
+    repeat a key give their values once.
+    """
+    copy = Window.partitionBy("key").orderBy(*[c for c in rows.columns if c not in ("key", *values)] or ["key"])
+    others = (rows.withColumn("_copy", F.lag(F.lit(1)).over(copy)).where("_copy is null")
+              .select(F.col("key").alias("other_key"), F.struct(*values).alias("other")))
+    return rows.join(links, "key").join(others, "other_key").drop("other_key")

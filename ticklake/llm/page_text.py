@@ -18,7 +18,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ticklake.llm.neighbours import row_key, with_neighbours
+from ticklake.llm.neighbours import beside, row_key, with_neighbours
 
 SILENT = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas"}
 LAYOUT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea"}
@@ -166,9 +166,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pd.Series([main_text(list(a), [] if b is None else list(b)) for a, b in zip(lines, other)], dtype=object)
 
     host, path = url_parts(F.col("url"))
-    read = pages.select("page_id", "url", host.alias("host"), path.alias("path"), lines_of("html").alias("lines"),
-                        row_key("html").alias("key"))
-    near = with_neighbours(read, ["host", "path", "page_id", "key"], ["host", "path", "lines"])
+    own = row_key("page_id", "url", "html").alias("key")
+    order = ["host", "path", "page_id", "key"]
+    near = with_neighbours(pages.select(host.alias("host"), path.alias("path"), "page_id", own).distinct(), order, ["host", "path", "key"])
 
     def closeness(side: str) -> Column:
         both = F.arrays_zip(F.split("path", "/").alias("a"), F.split(F.col(side)["path"], "/").alias("b"))
@@ -177,8 +177,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
                                                  (s["on"] & F.coalesce(x["a"] == x["b"], F.lit(False))).alias("on")), lambda s: s["n"])
         return F.when(F.col(side)["host"] == F.col("host"), same).otherwise(-1)
 
-    before, after = closeness("before"), closeness("after")
-    other = F.when(F.greatest(before, after) < 0, F.lit(None)).when(
-        after > before, F.col("after")["lines"]).otherwise(F.col("before")["lines"])
+    near = near.withColumns({"_before": closeness("before"), "_after": closeness("after")})
+    links = near.select("key", F.when(F.greatest("_before", "_after") < 0, F.col("key"))  # alone on its host
+                        .when(F.col("_after") > F.col("_before"), F.col("after")["key"])
+                        .otherwise(F.col("before")["key"]).alias("other_key"))
+    read = pages.select("page_id", "url", own, lines_of("html").alias("lines"))
+    near = beside(read, links.withColumn("alone", F.col("key") == F.col("other_key")), ["lines"])
+    other = F.when(~F.col("alone"), F.col("other")["lines"])
     done = near.select("page_id", "url", text_of("lines", other).alias("text"))
     return done.withColumn("n_chars", F.length("text").cast("long"))
