@@ -3,7 +3,7 @@
 Pages of a host that lie next to each other by URL path tend to share a layout.
 Their text lines are aligned by longest common subsequence, and shared lines are
 deleted as layout. Markup decides two cases that sharing cannot: lines inside
-menus, headers, footers, sidebars, forms, comments and adverts go even when
+menus, headers, footers, sidebars, forms, comments and adverts go first, even when
 their wording changes from page to page, and lines inside an ``article`` or
 ``main`` element stay even when the neighbour carries them too, as copies of an
 article or a repeated legal line do.
@@ -18,7 +18,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ticklake.llm.neighbours import beside, row_key, with_neighbours
+from ticklake.llm.neighbours import row_key, with_neighbours
 
 SILENT = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas"}
 LAYOUT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea"}
@@ -30,15 +30,15 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 LAYOUT_NAMES = re.compile(
     r"(^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|menu|nav\w*|"
     r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)($|[\s_-])", re.I)
-KEEP, DROP, OPEN = "k", "d", "o"
+KEEP, DROP, OPEN = "k", "d", "o"  # as first characters of a line: article, layout markup, neither
 
 
 class _Lines(HTMLParser):
-    """Collects text lines, each with KEEP (article), DROP (layout markup) or OPEN (neither)."""
+    """Collects the text lines outside layout markup, each led by KEEP or OPEN."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, str]] = []
+        self.lines: list[str] = []
         self.words: list[str] = []
         self.stack: list[tuple[str, str]] = []
 
@@ -47,8 +47,8 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
-        if text and self.role() != "silent":
-            self.lines.append((self.role(), text))
+        if text and self.role() in (KEEP, OPEN):
+            self.lines.append(self.role() + text)
         self.words = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,27 +80,27 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.role() != "silent":
+        if self.role() in (KEEP, OPEN):
             self.words.append(data)
 
 
 def page_lines(html: str | None) -> list[str]:
-    """The page's text lines in order, each led by its role; broken markup is read as browsers do, as far as it goes."""
+    """The page's text lines outside layout markup, in order, each led by KEEP or OPEN; broken markup is read as far as it goes."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return [role + text for role, text in parser.lines]
+    return parser.lines
 
 
-def shared_lines(a: list[str], b: list[str]) -> list[bool]:
+def shared_lines(a: list, b: list) -> list[bool]:
     """Which lines of ``a`` a longest common subsequence with ``b`` holds.
 
     Rows of the alignment table are bit sets, and halves are solved one after
     the other, so memory grows with the lines and not with their product.
     """
-    def lengths(a: list[str], b: list[str]) -> list[int]:
-        places: dict[str, int] = {}
+    def lengths(a: list, b: list) -> list[int]:
+        places: dict = {}
         for j, line in enumerate(b):
             places[line] = places.get(line, 0) | 1 << j
         full = (1 << len(b)) - 1
@@ -136,10 +136,12 @@ def shared_lines(a: list[str], b: list[str]) -> list[bool]:
     return shared
 
 
-def main_text(lines: list[str], neighbour: list[str]) -> str:
-    """The page's lines without those shared with its neighbour, subject to what markup says."""
-    same = shared_lines([x[1:] for x in lines], [x[1:] for x in neighbour])
-    return " ".join(x[1:] for x, both in zip(lines, same) if x[0] == KEEP or x[0] == OPEN and not both)
+def main_text(lines: list[str], own: list, neighbour: list) -> str:
+    """The page's lines without those shared with its neighbour, except where markup vouches for them.
+
+    ``own`` and ``neighbour`` name the lines of both pages, by hashes for example.
+    """
+    return " ".join(x[1:] for x, both in zip(lines, shared_lines(own, neighbour)) if x[0] == KEEP or not both)
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -162,8 +164,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def text_of(frames: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for lines, other in frames:
-            yield pd.Series([main_text(list(a), [] if b is None else list(b)) for a, b in zip(lines, other)], dtype=object)
+        for lines, own, other in frames:
+            yield pd.Series([main_text(list(x), list(a), [] if b is None else list(b)) for x, a, b in zip(lines, own, other)], dtype=object)
 
     host, path = url_parts(F.col("url"))
     own = row_key("page_id", "url", "html").alias("key")
@@ -182,7 +184,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
                         .when(F.col("_after") > F.col("_before"), F.col("after")["key"])
                         .otherwise(F.col("before")["key"]).alias("other_key"))
     read = pages.select("page_id", "url", own, lines_of("html").alias("lines"))
-    near = beside(read, links.withColumn("alone", F.col("key") == F.col("other_key")), ["lines"])
-    other = F.when(~F.col("alone"), F.col("other")["lines"])
-    done = near.select("page_id", "url", text_of("lines", other).alias("text"))
+
+    def names(lines: str) -> Column:
+        return F.transform(lines, lambda x: F.xxhash64(F.substring(x, 2, 2**31 - 1)))
+
+    # Neighbours send hashes of their lines, so each page's text travels once.
+    hashes = read.select(F.col("key").alias("other_key"), names("lines").alias("other")).dropDuplicates(["other_key"])
+    near = read.join(links.where("key <> other_key").join(hashes, "other_key").drop("other_key"), "key", "left")
+    done = near.select("page_id", "url", text_of("lines", names("lines"), "other").alias("text"))
     return done.withColumn("n_chars", F.length("text").cast("long"))
