@@ -8,11 +8,12 @@ a whole band of registers become candidates. Their similarity is estimated from
 both sketches by maximum likelihood, and what may reach the threshold is
 verified on the full sets.
 
-Documents with equal sets count as one class. Within a band's bucket, candidates
-are compared with a few hubs at a time, best-connected first, and members of
-one component are not compared again; so thousands of copies cost thousands of
-comparisons, not their square, while every pair that could still join two
-components is tried in the end.
+Documents with equal sets count as one class. In each band's bucket, members are
+first compared with a hub, the best-connected of them; so thousands of copies
+cost thousands of comparisons, not their square. Buckets that still hold several
+components are then dealt out in blocks. There every pair that could join two
+components is tried, once in all buckets, and only links that join some are
+returned.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ MARGIN = 5.0
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)
 #: Most candidate classes whose keys are broadcast (8 bytes each) to pick their texts from the corpus.
 BROADCAST_ROWS = 2_000_000
+#: Members of a bucket that are compared with each other at once.
+BLOCK = 256
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -113,34 +116,85 @@ def _band_keys(registers: pd.Series) -> pd.Series:
     return pd.Series(list(keys.view(np.int64)))
 
 
-def _verified(pairs: DataFrame, sketched: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of classes whose full sets reach the threshold."""
-    error = float(np.sqrt(threshold * (1 - threshold) / REGISTERS))
+def _reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two full sets have the Jaccard similarity."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
-    @F.pandas_udf("double")
-    def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(s), dtype=np.uint16).reshape(-1, REGISTERS) for s in (a, b))
-        return pd.Series(likely_similarity(x, y, n_a.to_numpy(float), n_b.to_numpy(float)))
 
-    percent = round(threshold * 100)
+def _lowest_likely(threshold: float) -> float:
+    return threshold - MARGIN * float(np.sqrt(threshold * (1 - threshold) / REGISTERS))
+
+
+def _hub_links(pairs: DataFrame, candidates: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of candidates whose full sets reach the threshold."""
+    percent, least = round(threshold * 100), _lowest_likely(threshold)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+                    for c in ("registers_a", "registers_b"))
+            likely = likely_similarity(x, y, *(batch.column(c).to_numpy().astype(float) for c in ("n_shingles_a", "n_shingles_b")))
+            batch = batch.filter(pa.array(likely >= least))
             sets = zip(shingle_sets(batch.column("text_a"), words), shingle_sets(batch.column("text_b"), words))
-            keep = []
-            for x, y in sets:
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*[F.col(c).alias(name if c == "key" else f"{c}_{name}") for c in table.columns])
-
-    light = sketched.select("key", "registers", "n_shingles")
-    likely = (pairs.join(side(light, "a"), "a").join(side(light, "b"), "b")
-              .where(estimate("registers_a", "registers_b", "n_shingles_a", "n_shingles_b") >= threshold - MARGIN * error)
-              .select("a", "b"))
-    return likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b").mapInArrow(similar, "a long, b long")
+            yield batch.select(["a", "b"]).filter(pa.array([_reaches(x, y, percent) for x, y in sets], pa.bool_()))
+
+    def side(name: str) -> DataFrame:
+        return candidates.select(*[F.col(c).alias(name if c == "key" else f"{c}_{name}") for c in candidates.columns])
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, "a long, b long")
+
+
+def _block_links(members: DataFrame, candidates: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links between members of one ``bucket`` that differ in ``root``; enough of them to join what belongs together."""
+    percent, least = round(threshold * 100), _lowest_likely(threshold)
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    dealt = (members.join(sizes, "bucket").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", "key", "root", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+
+    def join_up(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        keys, roots, block = (table.column(c).to_numpy() for c in ("key", "root", "block"))
+        registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        bands = np.stack(_band_keys(table.column("registers").to_pandas()).to_numpy())
+        band = int(np.flatnonzero((bands == table.column("bucket")[0].as_py()).all(axis=0))[0])
+        x, y = np.triu_indices(len(keys), 1)
+        due = roots[x] != roots[y]
+        if table.column("i")[0].as_py() != table.column("j")[0].as_py():
+            due &= block[x] != block[y]
+        x, y = x[due], y[due]
+        for earlier in range(band):  # a pair is tried in the first bucket that it shares
+            due = bands[x, earlier] != bands[y, earlier]
+            x, y = x[due], y[due]
+        size = table.column("n_shingles").to_numpy().astype(float)
+        likely = np.concatenate([np.zeros(0)] + [likely_similarity(registers[x[k:k + 4096]], registers[y[k:k + 4096]], size[x[k:k + 4096]], size[y[k:k + 4096]])
+                                                 for k in range(0, len(x), 4096)])
+        sets, top, links = {}, {int(r): int(r) for r in roots}, []
+
+        def find(r: int) -> int:
+            while top[r] != r:
+                top[r] = r = top[top[r]]
+            return r
+
+        def own(k: int) -> np.ndarray:
+            if k not in sets:
+                sets[k] = next(shingle_sets(table.column("text").slice(k, 1).combine_chunks(), words))
+            return sets[k]
+
+        for k in np.argsort(-likely, kind="stable"):
+            if likely[k] < least:
+                break
+            a, b = find(int(roots[x[k]])), find(int(roots[y[k]]))
+            if a != b and _reaches(own(int(x[k])), own(int(y[k])), percent):
+                top[a] = b
+                links.append((int(keys[x[k]]), int(keys[y[k]])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return dealt.join(candidates, "key").groupBy("bucket", "i", "j").applyInArrow(join_up, "a long, b long")
 
 
 def near_duplicate_classes(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -161,39 +215,31 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, threshold: floa
     drawn = first.select("key", F.explode(bands("registers")).alias("bucket"))
     shared = drawn.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     crowded = reliable_checkpoint(drawn.join(shared, "bucket"))
-    rank = crowded.groupBy("key").agg(F.sum("n").alias("degree"))
-    members = reliable_checkpoint(crowded.join(rank, "key").select("bucket", "key", "degree", F.col("key").alias("root")))
-    crowd = rank.select("key")
+    members = reliable_checkpoint(crowded.join(crowded.groupBy("key").agg(F.sum("n").alias("degree")), "key").drop("n"))
+    crowd = members.select("key").distinct()
     if crowd.count() <= BROADCAST_ROWS:
         crowd = F.broadcast(crowd)
-    texts_at = fresh_path(spark, "candidates")
-    documents.join(crowd, "key").select("key", "text").dropDuplicates(["key"]).write.parquet(texts_at)
-    texts = spark.read.parquet(texts_at)
-
-    links, hubs, found = None, 1, None
-    while members.head(1):
-        order = [F.struct("degree", "key")] + [F.struct(F.xxhash64("key", F.lit(k)), F.col("key")) for k in range(1, hubs)]
-        chosen = members.groupBy("bucket").agg(F.array_distinct(F.array(*[F.max(o)["key"] for o in order])).alias("hubs"))
-        chosen = reliable_checkpoint(chosen.select("bucket", F.explode("hubs").alias("hub")))
-        hub_rows = chosen.join(members.select("bucket", F.col("key").alias("hub"), F.col("root").alias("hub_root")), ["bucket", "hub"])
-        pairs = (members.join(hub_rows, "bucket").where("root <> hub_root")
-                 .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
-        new = reliable_checkpoint(_verified(pairs, first, texts, words, threshold))
-        links = new if links is None else links.union(new)
-        found = reliable_checkpoint(connected_components(links))
-        # A hub has met every member of its bucket; buckets within one component are done.
-        rest = (members.join(chosen.withColumnRenamed("hub", "key"), ["bucket", "key"], "left_anti").drop("root")
-                .join(found.withColumnRenamed("node", "key"), "key", "left")
-                .select("bucket", "key", "degree", F.coalesce("root", "key").alias("root")))
-        open_ = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
-        members = reliable_checkpoint(rest.join(open_, "bucket", "left_semi"))
-        hubs = min(2 * hubs, 64)
+    where = fresh_path(spark, "candidates")
+    (first.select("key", "registers", "n_shingles").join(documents.join(crowd, "key").dropDuplicates(["key"]), "key")
+     .write.parquet(where))
+    candidates = spark.read.parquet(where)
+
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("degree", "key"))["key"].alias("hub"))
+    pairs = (members.join(hubs, "bucket").where("key <> hub")
+             .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
+    links = reliable_checkpoint(_hub_links(pairs, candidates, words, threshold))
+    found = connected_components(links).withColumnRenamed("node", "key")
+    # A hub has met its whole bucket, and a bucket within one component is done.
+    rest = (members.join(hubs.withColumnRenamed("hub", "key"), ["bucket", "key"], "left_anti").join(found, "key", "left")
+            .select("bucket", "key", F.coalesce("root", "key").alias("root")))
+    several = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
+    rest = reliable_checkpoint(rest.join(several, "bucket", "left_semi"))
+    more = reliable_checkpoint(_block_links(rest, candidates, words, threshold))
+    if more.head(1):
+        found = connected_components(links.union(more)).withColumnRenamed("node", "key")
 
     named = sketched.select("key", "n_shingles", "set_a", "set_b").distinct().join(classes, ["set_a", "set_b"], "left")
-    if found is not None:
-        named = named.join(found.withColumnRenamed("node", "class"), "class", "left")
-    else:
-        named = named.withColumn("root", F.lit(None).cast("long"))
+    named = named.join(found.withColumnRenamed("key", "class"), "class", "left")
     return named.select("key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")).alias("class"))
 
 
