@@ -41,7 +41,7 @@ _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)
 #: Most candidate classes whose keys are broadcast (8 bytes each) to pick their texts from the corpus.
 BROADCAST_ROWS = 2_000_000
 #: Members of a bucket that are compared with each other at once.
-BLOCK = 256
+BLOCK = 1024
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
