@@ -79,5 +79,6 @@ def test_write_run_report(spark):
     runlog.write_run_report(spark.read.parquet(os.path.join(folder, "query_runs.parquet")), out)
     detail = spark.read.option("header", True).csv(f"{out}/detail")
     assert detail.columns == ["id", "name", "repeat", "seconds", "result_rows"]
-    assert detail.count() == duck_for(folder).execute("SELECT count(*) FROM query_runs").fetchall()[0][0]
+    assert detail.count() == duck_for(folder).execute(
+        "SELECT count(*) FROM (SELECT DISTINCT * FROM query_runs)").fetchall()[0][0]
     assert spark.read.option("header", True).csv(f"{out}/totals").count() > 0

@@ -199,16 +199,16 @@ def test_meter_restart_resumes_without_double_counting(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     con.execute(f"""COPY (SELECT * FROM market_messages WHERE "offset" % 2 = 0)
                     TO '{src}/part-a.parquet' (FORMAT parquet)""")
-    stream = read_message_files(spark, src, pattern="*.parquet")
+    stream = read_message_files(spark, src, name="*.parquet")
     meters.consume_aggregate(meters.message_meter(stream), f"{out}/r", f"{out}/c")
     con.execute(f"""COPY (SELECT * FROM market_messages WHERE "offset" % 2 = 1)
                     TO '{src}/part-b.parquet' (FORMAT parquet)""")
-    stream = read_message_files(spark, src, pattern="*.parquet")
+    stream = read_message_files(spark, src, name="*.parquet")
     meters.consume_aggregate(meters.message_meter(stream), f"{out}/r", f"{out}/c")
     resumed = spark.read.parquet(f"{out}/r")
     assert_rows_equal(rows_of(resumed), con.execute(msg.HOURLY_THROUGHPUT_SQL).fetchall())
     fresh = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    meters.consume_aggregate(meters.message_meter(read_message_files(spark, src, pattern="*.parquet")),
+    meters.consume_aggregate(meters.message_meter(read_message_files(spark, src, name="*.parquet")),
                              f"{fresh}/r", f"{fresh}/c")
     assert_rows_equal(rows_of(spark.read.parquet(f"{fresh}/r")), rows_of(resumed))
     assert os.path.isdir(f"{out}/c/offsets")
@@ -242,9 +242,9 @@ def test_dedup_stream_restart_emits_no_record_twice(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # The second file repeats every record of the first (redeliveries) and adds the rest.
     con.execute(f"""COPY (SELECT * FROM market_messages WHERE "offset" % 3 = 0) TO '{src}/a.parquet' (FORMAT parquet)""")
-    meters.consume_append(meters.dedup_stream(read_message_files(spark, src, pattern="*.parquet")), f"{out}/r", f"{out}/c")
+    meters.consume_append(meters.dedup_stream(read_message_files(spark, src, name="*.parquet")), f"{out}/r", f"{out}/c")
     con.execute(f"""COPY (SELECT * FROM market_messages) TO '{src}/b.parquet' (FORMAT parquet)""")
-    meters.consume_append(meters.dedup_stream(read_message_files(spark, src, pattern="*.parquet")), f"{out}/r", f"{out}/c")
+    meters.consume_append(meters.dedup_stream(read_message_files(spark, src, name="*.parquet")), f"{out}/r", f"{out}/c")
     got = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/r")
     assert_rows_equal(rows_of(got), con.execute(msg.DEDUP_RECORDS_SQL).fetchall())
 

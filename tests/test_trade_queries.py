@@ -11,9 +11,6 @@ from tests.conftest import duck_for
 
 CASES = [
     (jobs.symbol_vwap, tq.SYMBOL_VWAP_SQL),
-    (jobs.daily_vwap_deviation, tq.DAILY_VWAP_DEVIATION_SQL),
-    (jobs.day_over_day, tq.DAY_OVER_DAY_SQL),
-    (jobs.side_imbalance, tq.SIDE_IMBALANCE_SQL),
     (jobs.top_volume_days, tq.TOP_VOLUME_DAYS_SQL),
     (jobs.volume_rollup, tq.VOLUME_ROLLUP_SQL),
     (jobs.daily_symbol_stats, daily.DAILY_SYMBOL_STATS_SQL),

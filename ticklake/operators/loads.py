@@ -101,16 +101,19 @@ def load_concurrency_summary(attempts: DataFrame) -> DataFrame:
 
     Same figures as ``load_run_report`` (successes, failures, wall time,
     decimal GB, mean and p95 duration, GB/s and GB/min), grouped by the
-    number of loads that ran at once instead of by request.
+    number of loads that ran at once instead of by request. Wall time is the
+    sum of the requests' own, so idle time between them does not count.
     """
     o = attempt_outcomes(attempts, with_status=True)
     agg = o.groupBy("concurrency").agg(
         F.count(F.when(F.col("ok"), F.lit(1))).alias("successes"),
         F.count(F.when(~F.col("ok"), F.lit(1))).alias("failures"),
-        wall_seconds().alias("wall_s"),
         (F.coalesce(F.sum(F.when(F.col("ok"), F.col("file_bytes"))), F.lit(0)) / F.lit(1e9)).alias("total_gb"),
         F.avg("seconds").alias("avg_s"),
         F.percentile("seconds", 0.95).alias("p95_s"))
+    walls = o.groupBy("concurrency", "request_id").agg(wall_seconds().alias("wall_s"))
+    agg = agg.join(walls.groupBy("concurrency").agg(F.sum("wall_s").alias("wall_s")), "concurrency").select(
+        "concurrency", "successes", "failures", "wall_s", "total_gb", "avg_s", "p95_s")
     rate = F.when(F.col("wall_s") != F.lit(0.0), F.col("total_gb") / F.col("wall_s")).otherwise(F.lit(0.0))
     return agg.withColumn("gb_per_s", rate).withColumn("gb_per_min", F.lit(60.0) * F.col("gb_per_s"))
 
@@ -118,7 +121,8 @@ def load_concurrency_summary(attempts: DataFrame) -> DataFrame:
 LOAD_CONCURRENCY_SUMMARY_SQL = _OUTCOMES_CTE + """,
      k AS (SELECT *, http_status = 200 AND coalesce(status_text = 'Success', false) AS ok FROM o),
      g AS (SELECT concurrency, count(CASE WHEN ok THEN 1 END) AS successes, count(CASE WHEN NOT ok THEN 1 END) AS failures,
-                  (max(epoch_us(started_at) + seconds * 1e6) - min(epoch_us(started_at))) / 1e6 AS wall_s,
+                  (SELECT sum(w) FROM (SELECT (max(epoch_us(started_at) + seconds * 1e6) - min(epoch_us(started_at))) / 1e6 AS w
+                                       FROM k i WHERE i.concurrency = k.concurrency GROUP BY request_id)) AS wall_s,
                   coalesce(sum(CASE WHEN ok THEN file_bytes END), 0) / 1e9 AS total_gb,
                   avg(seconds) AS avg_s, quantile_cont(seconds, 0.95) AS p95_s
            FROM k GROUP BY concurrency)

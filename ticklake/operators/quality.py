@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ticklake.functions.timecols import ns_utc_date
 from ticklake.operators.quantiles import exact_percentiles
-from ticklake.schemas import TRADE_COLUMNS
+from ticklake.schemas import TRADE_COLUMNS, TRADE_SCHEMA
 
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = _LOWER.upper()
@@ -46,7 +46,7 @@ def write_dedup_trades(trades: DataFrame, target: str) -> DataFrame:
     write replaces the whole target, so a rerun leaves the same table.
     """
     dedup_trades_by_day(trades).write.mode("overwrite").partitionBy("event_date").parquet(target)
-    return trades.sparkSession.read.parquet(target).select(*TRADE_COLUMNS)
+    return trades.sparkSession.read.schema(TRADE_SCHEMA).parquet(target).select(*TRADE_COLUMNS)
 
 
 def duplicate_trade_report(trades: DataFrame) -> DataFrame:

@@ -61,26 +61,33 @@ FROM a
 
 
 def workload_summary(runs: DataFrame, include_failed: bool = True) -> DataFrame:
-    """One row over the whole log: executions, successes, failures, wall, summed and mean time, queries/s."""
+    """One row over the whole log: executions, successes, failures, wall, summed and mean time, queries/s.
+
+    Wall time is the sum of the sessions' own, so idle time between them does not count.
+    """
     r = runs.distinct()
     if not include_failed:
         r = r.where(~failed())
-    out = r.agg(
+    sessions = r.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("executions"),
         F.count(F.when(failed(), F.lit(1))).alias("failures"),
         wall_seconds().alias("wall_s"),
         F.sum("seconds").alias("summed_s"))
+    out = sessions.agg(F.coalesce(F.sum("executions"), F.lit(0)).alias("executions"),
+                       F.coalesce(F.sum("failures"), F.lit(0)).alias("failures"),
+                       F.sum("wall_s").alias("wall_s"), F.sum("summed_s").alias("summed_s"))
     return out.select(
         "executions", (F.col("executions") - F.col("failures")).alias("successes"), "failures", "wall_s",
-        "summed_s", (F.col("summed_s") / F.col("executions")).alias("mean_s"),
+        "summed_s", F.when(F.col("executions") > 0, F.col("summed_s") / F.col("executions")).alias("mean_s"),
         F.when(F.col("wall_s") != F.lit(0.0), F.col("executions") / F.col("wall_s")).alias("queries_per_s"))
 
 
 WORKLOAD_SUMMARY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM query_runs),
-     a AS (SELECT count(*) AS executions, count(CASE WHEN starts_with(result_rows, 'ERROR:') THEN 1 END) AS failures,
+     s AS (SELECT count(*) AS executions, count(CASE WHEN starts_with(result_rows, 'ERROR:') THEN 1 END) AS failures,
                   (max(epoch_us(started_at) + seconds * 1e6) - min(epoch_us(started_at))) / 1e6 AS wall_s,
-                  sum(seconds) AS summed_s FROM r)
+                  sum(seconds) AS summed_s FROM r GROUP BY run_id),
+     a AS (SELECT sum(executions) AS executions, sum(failures) AS failures, sum(wall_s) AS wall_s, sum(summed_s) AS summed_s FROM s)
 SELECT executions, executions - failures AS successes, failures, wall_s, summed_s, summed_s / executions AS mean_s,
        CASE WHEN wall_s <> 0 THEN executions / wall_s END AS queries_per_s
 FROM a
@@ -94,7 +101,7 @@ def write_run_report(runs: DataFrame, path: str, mode: str = "errorifexists") ->
     ``<path>/totals`` holds ``query_run_report``. By default neither may
     exist yet; pass ``mode="overwrite"`` to replace them.
     """
-    detail = runs.select(F.col("query_id").alias("id"), "name", "repeat", "seconds", "result_rows")
+    detail = runs.distinct().select(F.col("query_id").alias("id"), "name", "repeat", "seconds", "result_rows")
     detail.write.mode(mode).option("header", True).option("encoding", "UTF-8").csv(f"{path}/detail")
     query_run_report(runs).write.mode(mode).option("header", True) \
         .option("encoding", "UTF-8").csv(f"{path}/totals")

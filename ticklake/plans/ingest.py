@@ -88,7 +88,7 @@ def load_trades(df: DataFrame, target: str, label: str, file_bytes: int | None =
         append_trades(df.observe(seen, F.count(F.lit(1)).alias("rows")), target)
         row = (label, True, int(seen.get["rows"]), int(file_bytes or 0), time.perf_counter() - started, None)
     except Exception as exc:
-        row = (label, False, 0, 0, time.perf_counter() - started, str(exc)[:500])
+        row = (label, False, 0, 0, time.perf_counter() - started, str(exc))
     return spark.createDataFrame([row], LOAD_RUN_SCHEMA)
 
 

@@ -56,9 +56,9 @@ def run_suite(spark: SparkSession, source: str, out_dir: str, run_id: int = 1, r
                         .write.parquet(f"{out_dir}/q{query_id}/repeat={repeat}")
                     outcome = str(seen.get["rows"])
                 except Exception as exc:
-                    outcome = ("ERROR: " + str(exc))[:207]
+                    outcome = "ERROR: " + str(exc)
                 log.append((run_id, source, query_id, name, repeat, time.perf_counter() - t0, outcome,
-                            started.replace(tzinfo=None)))
+                            started))
     finally:
         if daily is not None:
             daily.unpersist()

@@ -28,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "ticklake",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_partition_mb}m",
         "spark.ui.enabled": "false",
+        # Stream state lives on disk and in checkpoints, not in executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
