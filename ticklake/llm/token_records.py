@@ -11,9 +11,11 @@ Spark can reach works and a lost task leaves nothing half-written behind.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,60 @@ from pyspark.sql import DataFrame, Window, functions as F
 HEAD, CHECK = struct.Struct("<QI"), struct.Struct("<I")
 NO_ID = -2**63
 END_ID = 2
+#: Entries of a worker's cache of encoded words before it starts anew.
+CACHE_WORDS = 300_000
+#: A word with the space before it, or white space up to that; the tokenizer never joins across these borders.
+_UNIT = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]")
+
+
+class Encoder:
+    """A tokenizers file whose words are encoded once and then remembered.
+
+    This needs a byte-level tokenizer that splits texts at white space, keeps
+    the space with the word behind it and changes no characters. With others,
+    and where a text names an added token, the whole text is encoded at once.
+    """
+
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(tokenizer_json)
+        split = str(self.tokenizer.pre_tokenizer)
+        self.by_word = (self.tokenizer.normalizer is None and split.startswith("ByteLevel(add_prefix_space=False")
+                        and "use_regex=True" in split)
+        #: Tokens that are cut out of a text before it is split into words.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_end = self._whole("\n")
+        self.cache: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The text's token ids, 4 bytes each."""
+        if not self.by_word or any(token in text for token in self.added):
+            return self._whole(text)
+        units, cache = _UNIT.findall(text), self.cache
+        if len(cache) > CACHE_WORDS:
+            cache.clear()
+        new = list(set(units).difference(cache))
+        if new:
+            words = [unit for unit in new if not unit.isspace()]
+            cache.update((unit, self._whole(unit)) for unit in new if unit.isspace())
+            # One call for all new words, with line ends between them.
+            ids = np.frombuffer(self._whole("\n".join(words)), dtype="<u4")
+            ends = [*np.flatnonzero(ids == np.frombuffer(self.line_end, dtype="<u4")[0]).tolist(), len(ids)]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, ends):
+                cache[word] = data[4 * start:4 * end]
+                start = end + 1
+        return b"".join([cache[unit] for unit in units])
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One tokenizer and word cache for all tasks of a Python worker."""
+    return Encoder(tokenizer_json)
 
 
 def masked_crc(data: bytes) -> int:
@@ -62,18 +118,14 @@ def write_records(documents: DataFrame, path: str, tokenizer_json: str, end_id:
     latter. Rows without an id come first; repeated rows are all written.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_json)
+        encoder, end = _encoder(tokenizer_json), struct.pack("<I", end_id)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                texts = [t or "" for t in part.column("text").to_pylist()]
                 out = []
-                for doc_id, found in zip(part.column("doc_id").to_pylist(),
-                                         tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array([*found.ids, end_id], dtype="<u4")
-                    out.append(frame(struct.pack("<q", NO_ID if doc_id is None else doc_id) + ids.tobytes())[:-1])
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                    head = struct.pack("<q", NO_ID if doc_id is None else doc_id)
+                    out.append(frame(head + encoder.encode(text or "") + end)[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     (documents.select(F.col("doc_id").cast("long"), "text")
