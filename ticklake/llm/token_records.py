@@ -29,6 +29,20 @@ END_ID = 2
 CACHE_WORDS = 300_000
 #: A word with the space before it, or white space up to that; the tokenizer never joins across these borders.
 _UNIT = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]")
+#: A word of Latin letters with only signs behind it: the tokenizer cuts between the two and nowhere else.
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+class _Shown(dict):
+    """How a byte-level tokenizer writes each character in its vocabulary, asked of it once a character."""
+
+    def __init__(self, splitter) -> None:
+        super().__init__()
+        self.splitter = splitter
+
+    def __missing__(self, code: int) -> str:
+        self[code] = shown = self.splitter.pre_tokenize_str(chr(code))[0][0]
+        return shown
 
 
 class Encoder:
@@ -48,12 +62,25 @@ class Encoder:
                         and "use_regex=True" in split)
         #: Tokens that are cut out of a text before it is split into words.
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.line_end = self._whole("\n")
+        self.model, self.shown = self.tokenizer.model, _Shown(self.tokenizer.pre_tokenizer)
         self.cache: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
+    def _word(self, unit: str) -> bytes:
+        plain = _PLAIN.fullmatch(unit)
+        if plain is None:
+            return self._whole(unit)
+        word, signs = plain.groups()
+        ids = self.cache.get(word)
+        if ids is None:
+            found = self.model.tokenize(word.translate(self.shown))
+            self.cache[word] = ids = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        if signs and signs not in self.cache:
+            self.cache[signs] = self._whole(signs)
+        return ids + self.cache[signs] if signs else ids
+
     def encode(self, text: str) -> bytes:
         """The text's token ids, 4 bytes each."""
         if not self.by_word or any(token in text for token in self.added):
@@ -61,17 +88,8 @@ class Encoder:
         units, cache = _UNIT.findall(text), self.cache
         if len(cache) > CACHE_WORDS:
             cache.clear()
-        new = list(set(units).difference(cache))
-        if new:
-            words = [unit for unit in new if not unit.isspace()]
-            cache.update((unit, self._whole(unit)) for unit in new if unit.isspace())
-            # One call for all new words, with line ends between them.
-            ids = np.frombuffer(self._whole("\n".join(words)), dtype="<u4")
-            ends = [*np.flatnonzero(ids == np.frombuffer(self.line_end, dtype="<u4")[0]).tolist(), len(ids)]
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words, ends):
-                cache[word] = data[4 * start:4 * end]
-                start = end + 1
+        for unit in set(units).difference(cache):
+            cache[unit] = self._word(unit)
         return b"".join([cache[unit] for unit in units])
 
 
