@@ -245,11 +245,11 @@ def hot_keys_approx(messages: DataFrame, phi: float = 0.01, eps: float = 0.002)
     return heavy_hitters(messages, "key", phi=phi, eps=eps, alias="est_messages")
 
 
-def hourly_distinct_keys_approx(messages: DataFrame, lg_k: int = 14) -> DataFrame:
+def hourly_distinct_keys_approx(messages: DataFrame, lg_k: int = 16) -> DataFrame:
     """Approximate distinct non-null keys per topic and hour (exact for small hours).
 
-    A 2^14-bucket sketch per hour has about 0.8% relative error, and stays
-    small even with many hours per task.
+    Hours with more than about 65,000 keys have about 0.4% relative error. An
+    hour's sketch grows with its keys up to that number.
     """
     m = messages.withColumn("window_start", F.window("timestamp", "1 hour").start)
     return distinct_count_estimate(m, ["topic", "window_start"], "key", lg_k=lg_k, alias="approx_keys")

@@ -13,43 +13,23 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from ticklake.functions.joins import null_safe_on
 from ticklake.session import reliable_checkpoint
 
 
 def distinct_count_estimate(df: DataFrame, by: Sequence[str], column: str,
-                            lg_k: int = 16, exact_below: int = 200,
-                            alias: str = "approx_distinct") -> DataFrame:
-    """Approximate distinct non-null values of ``column`` per group, exact when small.
+                            lg_k: int = 16, alias: str = "approx_distinct") -> DataFrame:
+    """Approximate distinct non-null values of ``column`` per group, exact for small groups.
 
-    One pass builds a mergeable HyperLogLog sketch (Apache DataSketches,
-    2^lg_k buckets, relative error about 1.04/sqrt(2^lg_k)) per group. The
-    per-group estimates, one row per group, are checkpointed so that they are
-    computed once. Sketches can still miss by one on tiny groups, so groups
-    estimated below ``exact_below`` are recounted exactly; only their rows
-    (selected by a semi-join) take part in that second aggregation, and
-    that second scan is skipped when no group is that small.
+    One pass builds a mergeable theta sketch per group. It keeps at most
+    about 2^lg_k hashes: groups with fewer distinct values are counted
+    exactly, larger ones with a relative error of about 1/sqrt(2^lg_k).
     """
-    by = list(by)
-    if not by:
-        # One group over all rows: a constant key keeps every join an equi-join.
-        out = distinct_count_estimate(df.withColumn("_all", F.lit(0)), ["_all"], column, lg_k, exact_below, alias)
-        return out.drop("_all")
     sketched = F.col(column)
     if not isinstance(df.schema[column].dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
         # The sketch takes integers, strings and bytes; other values enter as a 64-bit hash.
         sketched = F.when(sketched.isNotNull(), F.xxhash64(sketched))
-    est = reliable_checkpoint(df.groupBy(*by).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(sketched, lg_k)).alias("_est")))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select(*by)
-    if not small.limit(1).count():
-        return est.select(*by, F.col("_est").cast("long").alias(alias))
-    rows = df.select(*by, column)
-    exact = rows.join(small, null_safe_on(rows, small, by), "left_semi") \
-        .groupBy(*by).agg(F.count_distinct(column).alias("_exact"))
-    out = est.alias("e").join(exact.alias("x"), null_safe_on(est, exact, by), "left")
-    return out.select(*[F.col(f"e.{c}").alias(c) for c in by],
-                      F.coalesce(F.col("x._exact"), F.col("e._est")).cast("long").alias(alias))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(sketched, lg_k))
+    return df.groupBy(*by).agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(alias))
 
 
 def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.002,
@@ -60,7 +40,9 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.002
     Arrow batch at a time, and emits it. Summed summaries under-count a key by
     at most eps*N, so reporting keys whose estimate reaches (phi - eps)*N
     returns every key at or above phi*N and none below (phi - eps)*N. The
-    shuffle carries at most ceil(1/eps) rows per task.
+    shuffle carries at most ceil(1/eps) rows per task, and one more with the
+    task's number of keys. The summed summaries are checkpointed, as both the
+    total and the result come from them.
     """
     k = math.ceil(1.0 / eps)
     key_type = df.schema[key].dataType
@@ -77,16 +59,18 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.002
             kept = ordered.iloc[:k] - ordered.iloc[k]
             return kept[kept > 0]
 
-        state = pd.Series(dtype="int64")
+        state, seen = pd.Series(dtype="int64"), 0
         for batch in batches:
+            seen += len(batch)
             merged = state.add(batch["_key"].value_counts(), fill_value=0).astype("int64")
             state = reduce_to_k(merged)
         if len(state):
             yield pd.DataFrame({"_key": list(state.index), "_c": state.values.astype("int64")})
+        yield pd.DataFrame({"_key": [None], "_c": [seen]})
 
     rows = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
     summaries = rows.mapInPandas(summarise, schema)
-    estimates = summaries.groupBy("_key").agg(F.sum("_c").alias("_est"))
-    return estimates.where(F.col("_est") >= F.lit(phi - eps) * total) \
+    summed = reliable_checkpoint(summaries.groupBy("_key").agg(F.sum("_c").alias("_est")))
+    total = summed.where(F.col("_key").isNull()).select(F.max("_est")).scalar()
+    return summed.where(F.col("_key").isNotNull() & (F.col("_est") >= F.lit(phi - eps) * total)) \
         .select(F.col("_key").alias(key), F.col("_est").cast("long").alias(alias))
