@@ -1,9 +1,11 @@
 """Toxicity by multiple-instance learning: sentences are scored, but only documents are labelled.
 
-A document is a bag of sentences. Each sentence gets a logistic score from its
-words and word beginnings, and the document's score is their noisy-or: the
-chance that at least one sentence is toxic. Weights are fitted to document
-labels alone; afterwards the sentence scores show where the text offends.
+A document is a bag of sentences. Each sentence with telling words or word
+beginnings gets a logistic score from them. Weights are fitted to document
+labels alone, by the noisy-or of a document's sentences: the chance that at
+least one is toxic. Afterwards the sentence scores show where a text offends,
+and a document scores as its most toxic sentence does. The noisy-or would not
+do there: small chances add up, so every long text would count as toxic.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 
 
 class Model(NamedTuple):
-    """Feature weights, and the score's intercept for a sentence without any feature."""
+    """Feature weights, and the intercept of the score of a sentence with features."""
 
     weights: dict[str, float]
     bias: float
@@ -67,8 +69,8 @@ def fit_noisy_or(bags: pd.DataFrame, n_features: int, steps: int = 250, rate: fl
                  penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and intercept that maximise the likelihood of document labels (Adam, L2 penalty).
 
-    ``bags`` has ``toxic``, ``n_plain`` (sentences without features) and
-    ``sentences`` (a list of feature-number lists) for each document.
+    ``bags`` has ``toxic`` and ``sentences`` (a list of feature-number lists, one
+    for each sentence with features) for each document.
     """
     sentence_bag, entry_sentence, entry_feature = [], [], []
     for bag, sentences in enumerate(bags["sentences"]):
@@ -77,18 +79,18 @@ def fit_noisy_or(bags: pd.DataFrame, n_features: int, steps: int = 250, rate: fl
             entry_feature += list(features)
             sentence_bag.append(bag)
     rows, cols, owner = (np.array(x, dtype=np.int64) for x in (entry_sentence, entry_feature, sentence_bag))
-    label, plain = bags["toxic"].to_numpy(float), bags["n_plain"].to_numpy(float)
+    label = bags["toxic"].to_numpy(float)
     at = np.append(np.zeros(n_features), -5.0)
     mean, square = np.zeros_like(at), np.zeros_like(at)
     for step in range(1, steps + 1):
         z = at[-1] + np.bincount(rows, at[:-1][cols], minlength=len(owner))
-        p, p0 = 1 / (1 + np.exp(-np.clip(z, -30, 30))), 1 / (1 + np.exp(-at[-1]))
-        clean = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(label)) + plain * np.log1p(-p0)
+        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        clean = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(label))
         score = np.clip(-np.expm1(clean), 1e-9, 1)
         pull = np.where(label > 0, (1 - score) / score, -1.0)  # d log-likelihood / d(-log of the clean chance)
         by_sentence = pull[owner] * p
         gradient = np.append(np.bincount(cols, by_sentence[rows], minlength=n_features),
-                             by_sentence.sum() + (pull * plain).sum() * p0) / len(label) - penalty * np.append(at[:-1], 0)
+                             by_sentence.sum()) / len(label) - penalty * np.append(at[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         at = at + rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     return at[:-1], float(at[-1])
@@ -120,20 +122,19 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = MOST_DO
         for batch in batches:
             rows = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                found, plain = [], 0
+                found = []
                 for sentence in SENTENCE.findall(text.lower()):
                     own = []
                     for word in set(WORD.findall(sentence)):
                         if word not in seen:
                             seen[word] = [features[f] for f in word_features(word) if f in features]
                         own += seen[word]
-                    plain += not own
                     if own:
                         found.append(own)
-                rows.append((toxic, plain, found))
-            yield pd.DataFrame(rows, columns=["toxic", "n_plain", "sentences"])
+                rows.append((toxic, found))
+            yield pd.DataFrame(rows, columns=["toxic", "sentences"])
 
-    data = sample.mapInPandas(bags, "toxic int, n_plain int, sentences array<array<int>>").toPandas()
+    data = sample.mapInPandas(bags, "toxic int, sentences array<array<int>>").toPandas()
     weights, bias = fit_noisy_or(data, len(features))
     return Model({f: float(weights[k]) for f, k in features.items()}, bias)
 
@@ -141,19 +142,19 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = MOST_DO
 def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     """Add ``score`` (0 to 1) and ``offending``: start, end and score of each sentence that is more likely toxic than not.
 
-    Null and empty texts score 0. Other columns and repeated rows stay.
+    ``score`` is that of the most toxic sentence. Texts without a telling word,
+    null and empty ones score 0. Other columns and repeated rows stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # a weight for each telling feature
 
     @F.pandas_udf("score double, offending array<struct<start:int,end:int,score:double>>")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weights, bias = shared.value
-        plain = float(-np.log1p(np.exp(bias)))  # log of a plain sentence's chance to be clean
         seen: dict[str, float] = {}
         for texts in parts:
             scores, places = [], []
             for text in texts:
-                clean, found = 0.0, []
+                worst, found = 0.0, []
                 for part in SENTENCE.finditer(text or ""):
                     z = 0.0
                     for word in set(WORD.findall(part[0].lower())):
@@ -164,12 +165,11 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
                             weight = seen[word] = sum(weights.get(f, 0.0) for f in word_features(word))
                         z += weight
                     if z:
-                        clean -= float(np.logaddexp(0, z + bias))
+                        chance = float(np.exp(-np.logaddexp(0, -z - bias)))
+                        worst = max(worst, chance)
                         if z + bias > 0:
-                            found.append({"start": part.start(), "end": part.end(), "score": 1 / (1 + np.exp(-z - bias))})
-                    else:
-                        clean += plain
-                scores.append(-np.expm1(clean))
+                            found.append({"start": part.start(), "end": part.end(), "score": chance})
+                scores.append(worst)
                 places.append(found)
             yield pd.DataFrame({"score": scores, "offending": places})
 
