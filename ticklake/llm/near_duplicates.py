@@ -243,14 +243,8 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, threshold: floa
     return named.select("key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")).alias("class"))
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` (smallest ``doc_id`` that links reach) and ``kept`` to each document.
-
-    ``kept`` marks the document that stands for its component. A document
-    without words is its own component. Rows without an id take their
-    component's id and are kept only where no row of it has an id. Columns of
-    these names in ``documents`` are replaced.
-    """
+def _marked(documents: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The result of ``near_duplicates``, with the component's own key in ``_class``: ids may be null or repeated."""
     docs = documents.withColumn("_key", row_key("text"))
     found = near_duplicate_classes(docs.select(F.col("_key").alias("key"), F.coalesce("text", F.lit("")).alias("text")),
                                    words, threshold)
@@ -259,11 +253,25 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8
         F.col("_class").isNotNull()).groupBy("_class").agg(F.min("doc_id").alias("_lowest"))
     return (placed.join(lowest, "_class", "left")
             .withColumn("component_id", F.when(F.col("_class").isNull(), F.col("doc_id")).otherwise(F.col("_lowest")))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))).drop("_key", "_class", "_lowest"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))).drop("_key", "_lowest"))
+
+
+def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add ``n_shingles``, ``component_id`` (smallest ``doc_id`` that links reach) and ``kept`` to each document.
+
+    ``kept`` marks the document that stands for its component. A document
+    without words is its own component. Rows without an id take their
+    component's id and are kept only where no row of it has an id. Columns of
+    these names in ``documents`` are replaced.
+    """
+    return _marked(documents, words, threshold).drop("_class")
 
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One document of each component: that with the smallest ``doc_id``; documents without words all stay."""
-    marked = near_duplicates(set_aside(documents), words, threshold).where("kept")
-    single = marked.where("n_shingles > 0").dropDuplicates(["component_id"])
+    """One document of each component: that with the smallest ``doc_id``; documents without words all stay.
+
+    Components stay apart where their documents have no id or share one.
+    """
+    marked = _marked(set_aside(documents), words, threshold).where("kept")
+    single = marked.where("n_shingles > 0").dropDuplicates(["_class"])
     return put_back(single.union(marked.where("n_shingles = 0")), documents)
