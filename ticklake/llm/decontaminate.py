@@ -1,7 +1,8 @@
 """Benchmark items that stand inside documents, by MinHash containment search.
 
 An item is contained when a document holds at least ``threshold`` of the item's
-distinct five-word sequences. Jaccard similarity says little about a short item
+distinct five-word sequences. An item of fewer words is one sequence and is
+looked up among the document's runs of its own length. Jaccard similarity says little about a short item
 in a long document, so the search is one-sided: an item is represented by its
 smallest sequence hashes, and a document answers with all of its sequences.
 Items are partitioned by size, which sets how many minima represent them: one
@@ -30,14 +31,17 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), upper, lower), r"[\x20\x09-\x0D]+"), "")
 
 
-def sequences(words: Column, make) -> Column:
-    """``make`` applied to every run of five words; a shorter text is one run, an empty one has none."""
-    def runs(w: Column) -> Column:
-        last = F.greatest(F.size(w) - WORDS, F.lit(0))
+def sequences(words: Column, make, lengths: tuple[int, ...] = (WORDS,)) -> Column:
+    """``make`` applied to every run of five words, or of each of ``lengths``; a shorter text is one run, an empty one has none."""
+    def runs(w: Column, length: int) -> Column:
+        last = F.greatest(F.size(w) - length, F.lit(0))
         return F.transform(F.when(F.size(w) > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>")),
-                           lambda i: make(*[F.get(w, i + k) for k in range(WORDS)]))
+                           lambda i: make(*[F.get(w, i + k) for k in range(length)]))
 
-    return F.transform(F.array(words), runs)[0]  # the words are split once, not for every run
+    def every(w: Column) -> Column:
+        return runs(w, lengths[0]) if len(lengths) == 1 else F.concat(*[runs(w, n) for n in lengths])
+
+    return F.transform(F.array(words), every)[0]  # the words are split once, not for every run
 
 
 def _joined(*words: Column) -> Column:
@@ -52,7 +56,8 @@ def contained_items(texts: DataFrame, items: DataFrame, threshold: float = THRES
     same id are told apart by their text.
     """
     wanted = (items.select("item_id", word_list(F.col("text")).alias("words")).where(F.size("words") > 0)
-              .select("item_id", F.array_distinct(sequences(F.col("words"), _joined)).alias("item_set"),
+              .select("item_id", F.least(F.size("words"), F.lit(WORDS)).alias("length"),
+                      F.array_distinct(sequences(F.col("words"), _joined)).alias("item_set"),
                       F.array_distinct(sequences(F.col("words"), F.xxhash64)).alias("hashes")).distinct())
     allowed = F.floor(F.size("hashes") * (1 - threshold) + 1e-9).cast("int")
     minima = F.slice(F.array_sort(F.transform("hashes", lambda h: F.struct(F.xxhash64(h).alias("rank"), h.alias("h")))),
@@ -61,11 +66,12 @@ def contained_items(texts: DataFrame, items: DataFrame, threshold: float = THRES
                                  .withColumn("minima", F.transform(minima, lambda m: m["h"])).drop("hashes"))
     signatures = wanted.select("item_key", F.explode("minima").alias("h"))
     small = signatures.count() <= BROADCAST_ROWS
-    told = texts.select("key", F.explode(sequences(word_list(F.col("text")), F.xxhash64)).alias("h"))
+    lengths = (WORDS, *sorted(r["length"] for r in wanted.where(F.col("length") < WORDS).select("length").distinct().collect()))
+    told = texts.select("key", F.explode(sequences(word_list(F.col("text")), F.xxhash64, lengths)).alias("h"))
     hits = (told.join(F.broadcast(signatures) if small else signatures, "h")
             .select("key", "item_key").distinct())
     pairs = hits.join(wanted.drop("minima"), "item_key")
-    shared = F.size(F.array_intersect(sequences(word_list(F.col("text")), _joined), "item_set"))
+    shared = F.size(F.array_intersect(sequences(word_list(F.col("text")), _joined, lengths), "item_set"))
     return (texts.select("key", "text").join(pairs, "key")
             .select("key", "item_id", shared.alias("n_shared"), F.size("item_set").alias("n_item"))
             .withColumn("containment", F.col("n_shared") / F.col("n_item"))
