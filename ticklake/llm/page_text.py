@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ticklake.llm.neighbours import row_key, with_neighbours
+from ticklake.session import reliable_checkpoint
 
 SILENT = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas"}
 LAYOUT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea"}
@@ -155,6 +156,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     A page's neighbour is the page before or after it by host, path and id,
     whichever path has the longer common beginning; the earlier one on a tie.
+    Pages of a host with the same lines outside layout markup are copies: they
+    take the place of the first of them and so are never each other's neighbour.
     A page alone on its host has none, and so shares no line. Null and empty
     pages give an empty text. Repeated rows are all returned.
     """
@@ -167,10 +170,17 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         for lines, own, other in frames:
             yield pd.Series([main_text(list(x), list(a), [] if b is None else list(b)) for x, a, b in zip(lines, own, other)], dtype=object)
 
+    def line_name(line: Column) -> Column:
+        return F.xxhash64(F.substring(line, 2, 2**31 - 1))
+
     host, path = url_parts(F.col("url"))
     own = row_key("page_id", "url", "html").alias("key")
     order = ["host", "path", "page_id", "key"]
-    near = with_neighbours(pages.select(host.alias("host"), path.alias("path"), "page_id", own).distinct(), order, ["host", "path", "key"])
+    names = F.transform(lines_of("html"), line_name)
+    named = reliable_checkpoint(pages.select(host.alias("host"), path.alias("path"), "page_id", own, names.alias("names"))
+                                .dropDuplicates(["key"]).withColumn("content", F.xxhash64("host", "names")))
+    firsts = named.groupBy("content").agg(F.min(F.struct(*order)).alias("first")).select("content", "first.*")
+    near = with_neighbours(firsts, order, ["host", "path", "key"])
 
     def closeness(side: str) -> Column:
         both = F.arrays_zip(F.split("path", "/").alias("a"), F.split(F.col(side)["path"], "/").alias("b"))
@@ -180,16 +190,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         return F.when(F.col(side)["host"] == F.col("host"), same).otherwise(-1)
 
     near = near.withColumns({"_before": closeness("before"), "_after": closeness("after")})
-    links = near.select("key", F.when(F.greatest("_before", "_after") < 0, F.col("key"))  # alone on its host
-                        .when(F.col("_after") > F.col("_before"), F.col("after")["key"])
-                        .otherwise(F.col("before")["key"]).alias("other_key"))
-    read = pages.select("page_id", "url", own, lines_of("html").alias("lines"))
-
-    def names(lines: str) -> Column:
-        return F.transform(lines, lambda x: F.xxhash64(F.substring(x, 2, 2**31 - 1)))
-
+    links = near.where(F.greatest("_before", "_after") >= 0).select(  # others are alone on their host
+        "content", F.when(F.col("_after") > F.col("_before"), F.col("after")["key"]).otherwise(F.col("before")["key"]).alias("other_key"))
     # Neighbours send hashes of their lines, so each page's text travels once.
-    hashes = read.select(F.col("key").alias("other_key"), names("lines").alias("other")).dropDuplicates(["other_key"])
-    near = read.join(links.where("key <> other_key").join(hashes, "other_key").drop("other_key"), "key", "left")
-    done = near.select("page_id", "url", text_of("lines", names("lines"), "other").alias("text"))
+    hashes = named.select(F.col("key").alias("other_key"), F.col("names").alias("other"))
+    others = named.select("key", "content").join(links.join(hashes, "other_key"), "content").select("key", "other")
+    read = pages.select("page_id", "url", own, lines_of("html").alias("lines"))
+    done = read.join(others, "key", "left").select(
+        "page_id", "url", text_of("lines", F.transform("lines", line_name), "other").alias("text"))
     return done.withColumn("n_chars", F.length("text").cast("long"))
