@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.llm import (decontaminate, fingerprints, language_model, near_duplicates as near, page_text, passages,
-                          pieces, secret_scan, token_records as records, toxicity)
+                          pieces, secret_scan, source_divergence as divergence, token_records as records, toxicity)
 from ticklake.session import fresh_path
 from ticklake.sources import read_table
 
@@ -72,3 +72,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = records.token_records(documents, fresh_path(spark, "token-records"), tokenizer_file("byte_bpe_50k.json"))
     return found.select("doc_id", "start", "n_tokens", "ids_crc32", "at", "n_bytes")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source out."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
