@@ -52,10 +52,10 @@ def test_edge_cases(spark):
     files = {
         # The header names disagree with the real order: position wins.
         1: [SWAPPED, "ex,AAA,10,11,1,buy,1.5,2\r", "ex,BBB,12,13,2, sell, 3 ,4\r"],
-        2: ["ex;CCC;20;21;3;buy;5;6"],
+        2: ["ex;CCC;20;21;3;buy;9.9e-05;+6E1"],
         3: [COLS],
         4: [COLS, "ex,DDD,1,2,3,buy,7,8", "ex,EEE,1,2,3,buy"],
-        5: [COLS, "ex,FFF,1,2,3,buy,N/A,8", "", "ex,GGG,1,2,3,sell,1e5,8", "ex,III,1,2,3,sell,1,8\r\r"],
+        5: [COLS, "ex,FFF,1,2,3,buy,N/A,8", "", "ex,GGG,1,2,3,sell,1e,8", "ex,III,1,2,3,sell,1,8\r\r"],
         6: ["ex\tHHH\t1\t\t4\tbuy\t\t9"],
     }
     reqs = [(1, 1, COLS, ",", 1, 2), (2, 2, COLS, ";", 0, 1), (3, 3, COLS, ",", 1, 3),
@@ -70,7 +70,7 @@ def test_edge_cases(spark):
     got = sorted((r.symbol, str(r.event_date), r.side, r.price, r.local_ts_ns) for r in loaded.collect())
     assert got == [("AAA", "2025-01-01", "buy", 1.5, 11), ("AAA", "2025-01-02", "buy", 1.5, 11),
                    ("BBB", "2025-01-01", " sell", 3.0, 13), ("BBB", "2025-01-02", " sell", 3.0, 13),
-                   ("CCC", "2025-01-01", "buy", 5.0, 21), ("HHH", "2025-01-01", "buy", None, None)]
+                   ("CCC", "2025-01-01", "buy", 9.9e-05, 21), ("HHH", "2025-01-01", "buy", None, None)]
     assert all(r.etl_time == dt.datetime(r.event_date.year, r.event_date.month, r.event_date.day, 12)
                for r in loaded.collect())
     by_req = {}
@@ -80,6 +80,17 @@ def test_edge_cases(spark):
     assert [len(by_req[i]) for i in range(1, 7)] == [2, 1, 3, 1, 1, 1]
     assert [by_req[i][0].ok for i in range(1, 7)] == [True, True, True, False, False, True]
     assert by_req[1][0].rows == 2 and by_req[3][0].rows == 0 and by_req[4][0].rows == 0
+    assert len({o.seconds for o in outcomes}) == len(outcomes) and all(o.seconds > 0 for o in outcomes)
+
+
+def test_failing_load_leaves_the_others(spark):
+    # Made-up file for the test. The folder of one day cannot be written, as a file stands in its place.
+    lines = _lines(spark, {1: ["ex,AAA,10,11,1,buy,1.5,2"]})
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{target}/event_date=2025-01-02", "w"):
+        pass
+    outcomes = ingest.load_csv_requests(lines, _requests(spark, [(1, 1, COLS, ",", 0, 3)]), target).orderBy("event_date").collect()
+    assert [(o.ok, o.rows, o.error is None) for o in outcomes] == [(True, 1, True), (False, 0, False), (True, 1, True)]
 
 
 def test_rerun_appends_again_with_new_labels(spark):

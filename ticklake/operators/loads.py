@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ticklake.functions.payloads import with_load_reply
+from ticklake.operators.csv_ingest import PARSED_CSV_LINES_SQL, request_days
 from ticklake.operators.runlog import wall_seconds
 
 SUCCESS = "Success"
@@ -203,3 +204,35 @@ FROM load_requests r LEFT JOIN w ON w.request_id = r.request_id
 LEFT JOIN k ON k.request_id = w.request_id AND k.event_date = w.d
 GROUP BY r.request_id, r.days
 """
+
+
+def load_reconciliation(summary: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Rows that each requested day load should have added, against the rows the loader reported.
+
+    ``summary`` has one row per request with its line counts, from the CSV
+    validation. A request with bad lines should add nothing. ``diff`` below 0
+    means a short or missing load, above 0 a day loaded more than once; it is
+    null where a successful attempt reported no row count.
+    """
+    expected = summary.select("request_id", F.explode(request_days()).alias("event_date"),
+                              F.when(F.col("bad_lines") == 0, F.col("lines")).otherwise(F.lit(0)).cast("long").alias("expected_rows"))
+    done = attempt_outcomes(attempts).where("ok").groupBy("request_id", "event_date").agg(
+        F.count("*").alias("ok_loads"),
+        F.when(F.count("loaded_rows") == F.count("*"), F.sum("loaded_rows")).alias("reported"))
+    rows = expected.join(done, ["request_id", "event_date"], "left")
+    reported = F.when(F.col("ok_loads").isNull(), F.lit(0)).otherwise(F.col("reported"))
+    return rows.select("request_id", "event_date", "expected_rows", F.coalesce("ok_loads", F.lit(0)).alias("ok_loads"),
+                       reported.cast("long").alias("reported_rows"), (reported - F.col("expected_rows")).alias("diff"))
+
+
+LOAD_RECONCILIATION_SQL = PARSED_CSV_LINES_SQL + """,
+t AS (SELECT request_id, CASE WHEN count(reason) = 0 THEN count(*) ELSE 0 END AS n FROM checked GROUP BY request_id),
+e AS (SELECT request_id, CAST(unnest(generate_series(start_date, start_date + days - 1, INTERVAL 1 DAY)) AS DATE) AS event_date
+      FROM load_requests WHERE days >= 1),
+o AS (SELECT request_id, event_date, count(*) AS ok_loads, CASE WHEN count(loaded_rows) = count(*) THEN sum(loaded_rows)::BIGINT END AS reported
+      FROM (""" + LOAD_ATTEMPT_OUTCOMES_SQL + """) WHERE ok GROUP BY request_id, event_date),
+j AS (SELECT e.*, coalesce(t.n, 0) AS expected_rows, coalesce(ok_loads, 0) AS ok_loads,
+             CASE WHEN ok_loads IS NULL THEN 0 ELSE reported END AS reported_rows
+      FROM e LEFT JOIN t USING (request_id) LEFT JOIN o USING (request_id, event_date))
+SELECT *, reported_rows - expected_rows AS diff FROM j
+"""

@@ -28,9 +28,9 @@ def payload_bytes() -> Column:
     return F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
 
 
-def with_transaction_ts(messages: DataFrame, field: str = "transaction_ts") -> DataFrame:
+def with_transaction_ts(messages: DataFrame, field: str = "transaction_ts", keep_object: str | None = None) -> DataFrame:
     """Add ``status`` and ``transaction_ts`` parsed from each JSON payload (stream-safe)."""
-    return with_long_field(messages, "value", field, status="status", out="transaction_ts")
+    return with_long_field(messages, "value", field, status="status", out="transaction_ts", keep_object=keep_object)
 
 
 def transaction_ts_extract(messages: DataFrame) -> DataFrame:

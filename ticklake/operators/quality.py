@@ -9,7 +9,7 @@ spread evenly over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ticklake.functions.timecols import ns_utc_date
 from ticklake.operators.quantiles import exact_percentiles
@@ -101,6 +101,12 @@ def canonical_symbol(col) -> F.Column:
     return F.translate(F.regexp_replace(c, r"^\s+|\s+$", ""), _LOWER, _UPPER)
 
 
+def canonical_side(col) -> F.Column:
+    """A side without surrounding white space, with ASCII letters lower-cased."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.translate(F.regexp_replace(c, r"^\s+|\s+$", ""), _UPPER, _LOWER)
+
+
 def symbol_spelling_audit(trades: DataFrame) -> DataFrame:
     """Symbols stored in several spellings differing only in case or surrounding spaces."""
     spellings = trades.where(F.col("symbol").isNotNull()) \
@@ -118,6 +124,36 @@ WHERE canonical IN (SELECT canonical FROM s GROUP BY canonical HAVING count(*) >
 """
 
 
+def canonical_symbol_vwap(trades: DataFrame) -> DataFrame:
+    """VWAP and volume of each stored spelling of a symbol, next to those of all its spellings.
+
+    Spellings that differ in case or surrounding white space are one symbol; a
+    null symbol is a spelling of its own. Trades are summed by spelling first,
+    so the second step works on one row per spelling.
+    """
+    def vwap(notional: str, quantity: str) -> Column:
+        return F.when(F.col(quantity) > 0, F.col(notional) / F.col(quantity))
+
+    sums = trades.groupBy(F.col("symbol").alias("spelling")).agg(
+        F.sum(F.col("price") * F.col("quantity")).alias("pv"), F.sum("quantity").alias("qty")) \
+        .withColumn("canonical", canonical_symbol("spelling"))
+    together = Window.partitionBy("canonical")
+    sums = sums.withColumns({"canonical_pv": F.sum("pv").over(together), "canonical_qty": F.sum("qty").over(together)})
+    return sums.select("canonical", "spelling", vwap("pv", "qty").alias("vwap"), "qty",
+                       vwap("canonical_pv", "canonical_qty").alias("canonical_vwap"), "canonical_qty")
+
+
+CANONICAL_SYMBOL_VWAP_SQL = """
+WITH t AS (SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS canonical, symbol AS spelling, price * quantity AS pv, quantity
+           FROM futures_trades),
+     s AS (SELECT canonical, spelling, sum(pv) AS pv, sum(quantity) AS qty FROM t GROUP BY ALL),
+     c AS (SELECT canonical, sum(pv) AS pv, sum(quantity) AS qty FROM t GROUP BY ALL)
+SELECT s.canonical, s.spelling, CASE WHEN s.qty > 0 THEN s.pv / s.qty END AS vwap, s.qty,
+       CASE WHEN c.qty > 0 THEN c.pv / c.qty END AS canonical_vwap, c.qty AS canonical_qty
+FROM s JOIN c ON s.canonical IS NOT DISTINCT FROM c.canonical
+"""
+
+
 def trade_date_gaps(trades: DataFrame) -> DataFrame:
     """Calendar days missing strictly inside each symbol's first and last load day."""
     days = trades.where(F.col("symbol").isNotNull()).select("symbol", "event_date").distinct()

@@ -4,14 +4,15 @@ A load request names a file, its column order, separator and header flag,
 and a run of days; every parsed line is stored once per day, stamped with
 that day. The plan:
 
-1. Validate: parse every used line and count bad ones per request. The
-   result is one row per request; it is checkpointed to the shared folder,
-   which fixes which requests pass and cuts the lineage.
-2. Write: lines of passing requests, exploded over their days, in a single
-   append job partitioned by ``event_date``. A failing request contributes
-   nothing, and a job that dies writes nothing (Spark's commit protocol).
+1. Parse: every used line is typed and checked once and written to the shared
+   folder, parted by request. Counting lines and bad lines there gives one
+   summary row per request, which fixes which requests pass.
+2. Load: each day of a passing request is a Spark job of its own, with up to
+   the request's ``concurrency`` of them at once. Each commits to a folder of
+   its own inside the day's partition, so loads cannot disturb each other and
+   a job that dies adds nothing. A failing request adds nothing either.
 3. Report: one outcome row per request and day with a label of the form
-   ``prefix_concurrency_date_8hex``, ok, rows, bytes and seconds.
+   ``prefix_concurrency_date_8hex``, ok, rows, bytes and that load's seconds.
 
 No file content passes through the driver: executors read lines and write
 Parquet; the driver only sees the per-request summary.
@@ -19,14 +20,18 @@ Parquet; the driver only sees the per-request summary.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, functions as F
 
 from ticklake.operators import csv_ingest
 from ticklake.schemas import TRADE_COLUMNS
-from ticklake.session import reliable_checkpoint
+from ticklake.session import fresh_path, reliable_checkpoint
 from ticklake.sources.csv_files import file_bytes, read_trade_csv
 
 
@@ -36,9 +41,11 @@ def append_trades(df: DataFrame, target: str) -> None:
     Paths are written partitioned by ``event_date``. An existing table is
     appended to in its own column order (session-catalog and Iceberg tables
     alike); a table that does not exist yet is created partitioned by
-    ``event_date`` in the session's warehouse.
+    ``event_date`` in the session's warehouse. Rows are gathered by day first,
+    so that tasks do not each write a small file for every day; adaptive
+    execution splits large days.
     """
-    rows = df.select(*TRADE_COLUMNS)
+    rows = df.select(*TRADE_COLUMNS).hint("rebalance", "event_date")
     if "/" in target:
         rows.write.mode("append").partitionBy("event_date").parquet(target)
     elif df.sparkSession.catalog.tableExists(target):
@@ -110,36 +117,57 @@ def validated_requests(lines: DataFrame, requests: DataFrame) -> DataFrame:
     return reliable_checkpoint(csv_ingest.request_summary(lines, requests))
 
 
-def load_csv_requests(lines: DataFrame, requests: DataFrame, target: str,
-                      run_token: str | None = None) -> DataFrame:
-    """Load every request into ``target`` and return one outcome row per request and day."""
-    summary = validated_requests(lines, requests)
-    good = summary.where(F.col("bad_lines") == F.lit(0)).select("request_id")
-    parsed = csv_ingest.parse_lines(csv_ingest.request_lines(lines, requests))
-    rows = csv_ingest.stamped_rows(parsed.join(good, "request_id", "left_semi"))
-    started = time.perf_counter()
-    append_trades(rows, target)
-    seconds = time.perf_counter() - started
-    return load_outcomes(summary, seconds, run_token or uuid.uuid4().hex)
+OUTCOME_SCHEMA = ("label string, request_id long, event_date date, concurrency int, ok boolean, rows long, bytes long, "
+                  "seconds double, error string")
 
 
-def load_outcomes(summary: DataFrame, seconds: float, run_token: str) -> DataFrame:
-    """Outcome rows (label, ok, rows, bytes, seconds) per request and day.
+def load_csv_requests(lines: DataFrame, requests: DataFrame, target: str, run_token: str | None = None) -> DataFrame:
+    """Load every request into ``target`` and return one outcome row per request and day.
 
-    The 8 hex digits are a hash of a per-run token, the request and the day,
-    so a rerun gets new labels while task retries reproduce the same ones.
+    Requests are taken one after another, each with up to its ``concurrency``
+    of day loads at once. A Parquet folder takes loads at once; a catalog
+    table takes one at a time. A load that raises an error is reported with
+    its text and does not stop the others.
+    """
+    spark = lines.sparkSession
+    work, token = fresh_path(spark, "csv-load"), run_token or uuid.uuid4().hex
+    csv_ingest.parse_lines(csv_ingest.request_lines(lines, requests)) \
+        .select("request_id", "reason", *csv_ingest.CSV_FIELD_TYPES) \
+        .hint("rebalance", "request_id").write.partitionBy("request_id").parquet(work)
+    parsed = spark.read.schema(csv_ingest.PARSED_SCHEMA).parquet(work)
+    outcomes = []
+    for request in csv_ingest.summarise(lines, requests, parsed).orderBy("request_id").collect():
+        rows = parsed.where(F.col("request_id") == F.lit(request.request_id))
+        days = [request.start_date + timedelta(days=k) for k in range(request.days)]
+        at_once = max(1, request.concurrency) if "/" in target else 1
+        with ThreadPoolExecutor(at_once) as loaders:
+            outcomes += loaders.map(lambda day: _load_day(rows, request, day, target, token), days)
+    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+
+
+def _load_day(rows: DataFrame, request: Row, day: date, target: str, token: str) -> tuple:
+    """Load one day of a request and return its outcome.
+
+    The 8 hex digits of the label are a hash of the run's token, the request
+    and the day, so a rerun gets new labels.
     """
-    days = summary.select("*", F.explode(csv_ingest.request_days()).alias("event_date"))
-    suffix = F.substring(F.sha2(F.concat_ws("|", F.lit(run_token), F.col("request_id").cast("string"),
-                                            F.col("event_date").cast("string")), 256), 1, 8)
-    label = F.concat_ws("_", "label_prefix", F.col("concurrency").cast("string"),
-                        F.date_format("event_date", "yyyy-MM-dd"), suffix)
-    ok = F.col("bad_lines") == F.lit(0)
-    return days.select(
-        label.alias("label"), "request_id", "event_date", "concurrency", ok.alias("ok"),
-        F.when(ok, F.col("lines")).otherwise(F.lit(0)).cast("long").alias("rows"),
-        F.when(ok, F.col("file_bytes")).otherwise(F.lit(0)).cast("long").alias("bytes"),
-        F.lit(float(seconds)).alias("seconds"))
+    started, error = time.perf_counter(), None
+    digits = hashlib.sha256(f"{token}|{request.request_id}|{day}".encode()).hexdigest()[:8]
+    label = f"{request.label_prefix}_{request.concurrency}_{day}_{digits}"
+    if request.bad_lines:
+        error = f"{request.bad_lines} bad lines"
+    else:
+        try:
+            stamped = stamp_date(rows, day).select(*TRADE_COLUMNS)
+            if "/" in target:
+                stamped.drop("event_date").write.parquet(f"{target}/event_date={day}/load={quote(label, safe='')}")
+            else:
+                append_trades(stamped, target)
+        except Exception as exc:
+            error = str(exc)
+    ok = error is None
+    return (label, request.request_id, day, request.concurrency, ok, request.lines if ok else 0,
+            request.file_bytes if ok else 0, time.perf_counter() - started, error)
 
 
 def write_bad_lines(lines: DataFrame, requests: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:

@@ -8,16 +8,19 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import trade_queries as tq
-from ticklake.operators import backfill, daily, load_model, loads, market, messages, quality, runlog
+from ticklake.operators import (asof, backfill, correlation, csv_ingest, daily, load_model, loads, market, messages, quality,
+                                runlog)
 from ticklake.session import fresh_path
-from ticklake.plans import ingest, suite
+from ticklake.plans import backfill as generated, curate, ingest, suite
 from ticklake.schemas import MESSAGE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 from ticklake.sources.messages import read_message_files
 from ticklake.sources.tables import read_table
-from ticklake.streaming import meters
+from ticklake.streaming import dedup, landing, meters, speed
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,19 +376,25 @@ def _csv_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the lines that would fail their load request, in a table of their own."""
+    """Quarantine the lines that would fail their load request, in a table of their own.
+
+    The count of bad lines of every request is written next to it (``counts``).
+    """
     lines, requests = _csv_inputs(spark, data_dir)
-    target = fresh_path(spark, "csv-quarantine")
-    ingest.write_bad_lines(lines, requests, target)
-    return spark.read.parquet(target)
+    out = fresh_path(spark, "csv-quarantine")
+    ingest.write_bad_lines(lines, requests, f"{out}/lines").write.parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/lines")
 
 
 def csv_trade_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every requested CSV file into a new trade table and return the appended rows."""
+    """Load every requested CSV file into a new trade table and return the appended rows.
+
+    The outcome of each day's load is written next to the table (``outcomes``).
+    """
     lines, requests = _csv_inputs(spark, data_dir)
-    target = fresh_path(spark, "trades-loaded")
-    ingest.load_csv_requests(lines, requests, target)
-    return spark.read.schema(TRADE_SCHEMA).parquet(target).select(*TRADE_COLUMNS)
+    out = fresh_path(spark, "csv-trade-load")
+    ingest.load_csv_requests(lines, requests, f"{out}/trades").write.parquet(f"{out}/outcomes")
+    return spark.read.schema(TRADE_SCHEMA).parquet(f"{out}/trades").select(*TRADE_COLUMNS)
 
 
 def trade_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,3 +433,64 @@ def workload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_concurrency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load outcomes, volume and throughput per concurrency level."""
     return loads.load_concurrency_summary(_attempts(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each requested day load should have added against the rows the loader reported."""
+    summary = csv_ingest.request_summary(*_csv_inputs(spark, data_dir))
+    return loads.load_reconciliation(summary, _attempts(spark, data_dir))
+
+
+# --- streams into tables ----------------------------------------------------
+
+# Record time after which a topic partition's missing offsets are given up.
+LATENESS = timedelta(days=1)
+
+
+def message_dedup_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the recorded topic as a stream, writing one copy of each record, with bounded state."""
+    out = fresh_path(spark, "message-dedup")
+    stream = dedup.dedup_partitions(read_message_files(spark, data_dir), LATENESS)
+    meters.consume_append(stream, f"{out}/result", f"{out}/checkpoint")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/result")
+
+
+def topic_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded topic as a table of typed trades by day, with a quarantine next to it."""
+    out = fresh_path(spark, "topic-trades")
+    landing.land_trades(read_message_files(spark, data_dir), f"{out}/result", f"{out}/checkpoint", LATENESS)
+    return landing.landed_trades(spark, f"{out}/result")
+
+
+def feed_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded topic and compare each of its trades with the symbol's last stored trade before it."""
+    return asof.feed_price_check(topic_trades_stream(spark, data_dir), _trades(spark, data_dir))
+
+
+def consumer_speed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the recorded topic afresh and measure the consumer's speed per topic."""
+    return speed.consumer_speed(read_message_files(spark, data_dir), fresh_path(spark, "consumer-speed"))
+
+
+# --- trade tables -----------------------------------------------------------
+
+def generated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a new trade table with the synthetic trades of all plans; progress is written next to it."""
+    out = fresh_path(spark, "generated-trades")
+    generated.backfill_trades(read_table(spark, data_dir, "backfill_plans"), f"{out}/trades").write.parquet(f"{out}/progress")
+    return generated.backfilled_trades(spark, f"{out}/trades")
+
+
+def curated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean trade table, its quarantine and its day counts; return the clean trades."""
+    return curate.curate_trades(_trades(spark, data_dir), fresh_path(spark, "curated-trades")).trades
+
+
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily returns between every pair of symbols of the clean trade table."""
+    return correlation.return_correlation(curate.usable_trades(_trades(spark, data_dir)))
+
+
+def canonical_symbol_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VWAP and volume per stored spelling and per symbol."""
+    return quality.canonical_symbol_vwap(_trades(spark, data_dir))

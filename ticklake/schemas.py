@@ -42,4 +42,4 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 TABLES = ["futures_trades", "trade_csv_lines", "load_requests", "load_attempts",
-          "market_messages", "query_runs", "backfill_batches"]
+          "market_messages", "query_runs", "backfill_batches", "backfill_plans"]
