@@ -33,7 +33,9 @@ ALL = [name for name in dir(jobs) if not name.startswith("_") and callable(getat
 NO_WRITE = [n for n in ALL if n not in {"trade_dedup", "csv_line_validation", "csv_trade_load", "trade_query_suite",
                                         "message_meter_stream", "transaction_ts_stream", "message_dedup_stream",
                                         "csv_load_outcomes", "message_stream_totals", "hot_keys_approx",
-                                        "load_duration_model"}]
+                                        "load_duration_model", "message_dedup_window", "topic_trades_stream",
+                                        "feed_price_check", "consumer_speed_report", "generated_trades", "curated_trades"}
+            and n != "return_correlation"]  # multiplies matrices in tasks that are sent daily returns only
 
 
 @pytest.mark.parametrize("name", NO_WRITE)

@@ -9,10 +9,11 @@ yield nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ticklake.functions.payloads import with_load_reply
 from ticklake.operators.csv_ingest import PARSED_CSV_LINES_SQL, request_days
+from ticklake.operators.quantiles import exact_percentiles
 from ticklake.operators.runlog import wall_seconds
 
 SUCCESS = "Success"
@@ -62,23 +63,25 @@ GROUP BY http_status, status_text
 """
 
 
+def _load_totals(outcomes: DataFrame, by: str, more: list[Column]) -> DataFrame:
+    """Successes, failures, loaded gigabytes, mean and 95th percentile of duration, and ``more``, per value of ``by``."""
+    ok = F.col("ok")
+    rows = outcomes.select("request_id", "concurrency", "ok", "file_bytes", "started_at", "seconds")
+    return exact_percentiles(rows, [by], "seconds", [0.95], ["p95_s"], extra_aggs=[
+        F.count(F.when(ok, F.lit(1))).alias("successes"), F.count(F.when(~ok, F.lit(1))).alias("failures"),
+        (F.coalesce(F.sum(F.when(ok, F.col("file_bytes"))), F.lit(0)) / F.lit(1e9)).alias("total_gb"),
+        F.avg("seconds").alias("avg_s"), *more], store=True).drop("n")
+
+
 def load_run_report(attempts: DataFrame) -> DataFrame:
     """Per load request: outcomes, wall time, loaded gigabytes, mean and p95 duration, throughput.
 
     Loaded volume is successful attempts' file bytes in decimal GB; throughput
     divides by wall time (first start to last finish), and is 0 when that is 0.
-    The log has one row per attempted day, so Spark's exact ``percentile``
-    works on small groups here.
     """
     o = attempt_outcomes(attempts, with_status=True)
-    agg = o.groupBy("request_id").agg(
-        F.max("concurrency").alias("concurrency"),
-        F.count(F.when(F.col("ok"), F.lit(1))).alias("successes"),
-        F.count(F.when(~F.col("ok"), F.lit(1))).alias("failures"),
-        wall_seconds().alias("wall_s"),
-        (F.coalesce(F.sum(F.when(F.col("ok"), F.col("file_bytes"))), F.lit(0)) / F.lit(1e9)).alias("total_gb"),
-        F.avg("seconds").alias("avg_s"),
-        F.percentile("seconds", 0.95).alias("p95_s"))
+    agg = _load_totals(o, "request_id", [F.max("concurrency").alias("concurrency"), wall_seconds().alias("wall_s")]).select(
+        "request_id", "concurrency", "successes", "failures", "wall_s", "total_gb", "avg_s", "p95_s")
     rate = F.when(F.col("wall_s") != F.lit(0.0), F.col("total_gb") / F.col("wall_s")).otherwise(F.lit(0.0))
     return agg.withColumn("gb_per_s", rate).withColumn("gb_per_min", F.lit(60.0) * F.col("gb_per_s"))
 
@@ -106,12 +109,7 @@ def load_concurrency_summary(attempts: DataFrame) -> DataFrame:
     sum of the requests' own, so idle time between them does not count.
     """
     o = attempt_outcomes(attempts, with_status=True)
-    agg = o.groupBy("concurrency").agg(
-        F.count(F.when(F.col("ok"), F.lit(1))).alias("successes"),
-        F.count(F.when(~F.col("ok"), F.lit(1))).alias("failures"),
-        (F.coalesce(F.sum(F.when(F.col("ok"), F.col("file_bytes"))), F.lit(0)) / F.lit(1e9)).alias("total_gb"),
-        F.avg("seconds").alias("avg_s"),
-        F.percentile("seconds", 0.95).alias("p95_s"))
+    agg = _load_totals(o, "concurrency", [])
     walls = o.groupBy("concurrency", "request_id").agg(wall_seconds().alias("wall_s"))
     agg = agg.join(walls.groupBy("concurrency").agg(F.sum("wall_s").alias("wall_s")), "concurrency").select(
         "concurrency", "successes", "failures", "wall_s", "total_gb", "avg_s", "p95_s")

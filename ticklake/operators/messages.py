@@ -189,7 +189,7 @@ def message_lag_stats(messages: DataFrame, late_ms: float) -> DataFrame:
     out = exact_percentiles(rows, ["topic", "day"], "lag_ms", [0.5, 0.99], ["p50_ms", "p99_ms"], extra_aggs=[
         F.max("lag_ms").alias("max_ms"),
         F.count(F.when(F.col("lag_ms") > F.lit(float(late_ms)), F.lit(1))).alias("late"),
-        F.count(F.when(F.col("lag_ms") < F.lit(0.0), F.lit(1))).alias("negative")])
+        F.count(F.when(F.col("lag_ms") < F.lit(0.0), F.lit(1))).alias("negative")], store=True)
     return out.select("topic", "day", "n", "p50_ms", "p99_ms", "max_ms", "late", "negative")
 
 

@@ -191,7 +191,7 @@ def feed_latency_stats(trades: DataFrame) -> DataFrame:
                 ((F.col("local_ts_ns") - F.col("exchange_ts_ns")) / F.lit(1_000_000.0)).alias("latency_ms"))
     out = exact_percentiles(rows, ["exchange", "event_date"], "latency_ms", [0.5, 0.99], ["p50_ms", "p99_ms"],
                             extra_aggs=[F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
-                                        F.count(F.when(F.col("latency_ms") < F.lit(0), F.lit(1))).alias("negative")])
+                                        F.count(F.when(F.col("latency_ms") < F.lit(0), F.lit(1))).alias("negative")], store=True)
     return out.select("exchange", "event_date", "n", "p50_ms", "p99_ms", "min_ms", "max_ms", "negative")
 
 

@@ -5,10 +5,8 @@ session). Exactly repeated log rows count once. Failed executions carry a
 duration and count in every time and rate, since they used that time;
 ``include_failed=False`` leaves them out of the latency summary.
 
-Percentiles interpolate linearly at rank (n-1)*p. Spark's exact
-``percentile`` aggregate implements exactly that; a log holds one row per
-query execution, so its per-query groups stay small. For percentiles over
-trade-sized data use ``ticklake.operators.quantiles.exact_percentiles``.
+Percentiles interpolate linearly at rank (n-1)*p and are exact. No task holds
+all durations of a query, however long its log.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ticklake.operators.quantiles import exact_percentiles
 
 ERROR_PREFIX = "ERROR:"
 
@@ -110,10 +109,9 @@ def write_run_report(runs: DataFrame, path: str, mode: str = "errorifexists") ->
 def duration_percentiles(runs: DataFrame, column: str = "seconds", ps: Iterable[float] = (50, 95, 99)) -> DataFrame:
     """Exact interpolated percentiles (given in percent) of a duration per query."""
     ps = list(ps)
-    r = runs.distinct()
-    q = F.percentile(column, [p / 100.0 for p in ps])
-    out = r.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return out.select("query_id", "n", *[F.col("_q")[i].alias(f"p{p:g}") for i, p in enumerate(ps)])
+    names = [f"p{p:g}" for p in ps]
+    rows = runs.distinct().select("query_id", column)
+    return exact_percentiles(rows, ["query_id"], column, [p / 100.0 for p in ps], names, store=True).select("query_id", "n", *names)
 
 
 DURATION_PERCENTILES_SQL = """
@@ -131,12 +129,11 @@ def latency_summary(runs: DataFrame, only: Iterable[int] | None = None,
         r = r.where(F.col("query_id").isin(list(only)))
     if not include_failed:
         r = r.where(~failed())
-    q = F.percentile("seconds", [0.5, 0.95, 0.99])
-    out = r.groupBy("query_id", "name").agg(
-        F.min("seconds").alias("min_s"), F.avg("seconds").alias("avg_s"), q.alias("_q"),
-        F.max("seconds").alias("max_s"), F.count(F.lit(1)).alias("runs"))
-    return out.select("query_id", "name", "min_s", "avg_s", F.col("_q")[0].alias("p50_s"),
-                      F.col("_q")[1].alias("p95_s"), F.col("_q")[2].alias("p99_s"), "max_s", "runs")
+    out = exact_percentiles(
+        r.select("query_id", "name", "seconds"), ["query_id", "name"], "seconds", [0.5, 0.95, 0.99], ["p50_s", "p95_s", "p99_s"],
+        extra_aggs=[F.min("seconds").alias("min_s"), F.avg("seconds").alias("avg_s"), F.max("seconds").alias("max_s"),
+                    F.count(F.lit(1)).alias("runs")], store=True)
+    return out.select("query_id", "name", "min_s", "avg_s", "p50_s", "p95_s", "p99_s", "max_s", "runs")
 
 
 LATENCY_SUMMARY_SQL = """
@@ -181,7 +178,8 @@ def latency_regression(runs: DataFrame) -> DataFrame:
     """
     r = runs.distinct()
     start = r.groupBy("run_id").agg(F.min("started_at").alias("_start"))
-    med = r.groupBy("table_name", "query_id", "run_id").agg(F.percentile("seconds", 0.5).alias("p50_s"))
+    session = ["table_name", "query_id", "run_id"]
+    med = exact_percentiles(r.select(*session, "seconds"), session, "seconds", [0.5], ["p50_s"], store=True).drop("n")
     j = med.join(start, "run_id").withColumn("_us", F.unix_micros("_start"))
     w = Window.partitionBy("table_name", "query_id").orderBy("_us") \
         .rangeBetween(Window.unboundedPreceding, -1)
