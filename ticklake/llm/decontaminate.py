@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ticklake.llm.columns import put_back, set_aside
 from ticklake.llm.neighbours import row_key
 from ticklake.session import reliable_checkpoint
 
@@ -89,5 +90,6 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item; rows without text stay."""
     found = contained_items(documents.select("text", row_key("text").alias("key")), benchmark)
-    return documents.withColumn("_key", row_key("text")).join(
-        found.select(F.col("key").alias("_key")).distinct(), "_key", "left_anti").drop("_key")
+    clean = set_aside(documents).withColumn("_key", row_key("text")).join(
+        found.select(F.col("key").alias("_key")).distinct(), "_key", "left_anti")
+    return put_back(clean, documents)

@@ -31,6 +31,18 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 LAYOUT_NAMES = re.compile(
     r"(^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|menu|nav\w*|"
     r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)($|[\s_-])", re.I)
+#: Parts of a class or id that tell of a page's state, not of the element: has-sidebar, comments-open.
+STATE_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without|is)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled)(?!\S)", re.I)
+#: Elements that may stand in a head; any other ends it.
+HEAD_ONLY = {"title", "style", "script", "meta", "link", "base", "noscript", "template"}
+#: Elements whose end tag may be left out, with the elements that end them where they begin.
+ENDED_BY = {
+    "p": {"address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2",
+          "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"},
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"}}
+#: What begins inside these ends nothing outside them.
+ENCLOSING = {"ul", "ol", "menu", "dl", "table", "select", "div", "section", "article", "main", "body"}
 KEEP, DROP, OPEN = "k", "d", "o"  # as first characters of a line: article, layout markup, neither
 
 
@@ -55,21 +67,36 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
+            self.end_implied(tag)
         if tag in VOID:
             return
         role = self.role()
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        named = "" if self.holds_content(tag) else STATE_NAMES.sub("", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
         if tag in SILENT or role == "silent":
             role = "silent"
         elif tag in LAYOUT or tag == "header" and role != KEEP or named and LAYOUT_NAMES.search(named):
             role = DROP
-        elif tag in ("article", "main") and role != DROP:
+        elif tag == "main" or tag == "article" and role != DROP:
             role = KEEP
         if role != self.role() or tag not in INLINE:
             if tag in INLINE:
                 self.end_line()
             self.stack.append((tag, role))
 
+    def holds_content(self, tag: str) -> bool:
+        """Whether an element's names describe the page, and so never mark layout. An article in an article is a comment or teaser."""
+        return tag in ("html", "body", "main") or tag == "article" and all(open_ != "article" for open_, _ in self.stack)
+
+    def end_implied(self, tag: str) -> None:
+        """Close the elements that end where ``tag`` begins although their end tag is missing."""
+        if self.stack and self.stack[-1][0] == "head" and tag not in HEAD_ONLY:
+            self.stack.pop()
+        for k in range(len(self.stack) - 1, -1, -1):
+            if tag in ENDED_BY.get(self.stack[k][0], ()):
+                del self.stack[k:]
+            elif self.stack[k][0] in ENCLOSING:
+                return
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()

@@ -19,12 +19,16 @@ from ticklake.llm.neighbours import row_key
 
 
 class Rule(NamedTuple):
-    """A pattern; a match counts when its ``group`` has at least ``least`` characters."""
+    """A pattern; a match counts when its ``group`` has at least ``least`` characters.
+
+    ``rest`` goes on behind the pattern as far as it matches and asks for no trigram.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
+    rest: str = ""
 
 
 BASE_RULES = (
@@ -34,7 +38,9 @@ BASE_RULES = (
 )
 #: Published shapes of keys and tokens that the base rules do not name.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # The key runs to its END line. Without one, lines of key characters belong to it.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----",
+         rest=r"(?:[A-Za-z0-9+/=\s:,-]*?-----END [A-Z ]*PRIVATE KEY-----|(?:\s*[A-Za-z0-9+/=]{16,})*+)"),
     Rule("github", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]+", 0, 40),
     Rule("slack", r"(xoxb|xoxp|xoxa|xoxr|xoxs)-[A-Za-z0-9-]+", 0, 20),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 0, 39),
@@ -91,9 +97,10 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     A text is cut at the matches, so each match starts where the pieces and
     matches before it end.
     """
-    pattern = F.lit(rule.pattern)
+    whole = rule.pattern + rule.rest
+    pattern = F.lit(whole)
     found = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), lambda x: F.length(x)).alias("gap"),
+        F.transform(F.split(text, whole, -1), lambda x: F.length(x)).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda x: F.length(x)).alias("long"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda x: F.length(x)).alias("counted"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>").alias("spans"))

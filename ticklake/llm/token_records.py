@@ -2,8 +2,9 @@
 
 A record frames one document: the payload's length (8 bytes), the masked CRC-32
 of that length, the payload, the payload's masked CRC-32, and a closing newline.
-The payload is the document id (8 bytes, the lowest value for none) and the
-token ids (4 bytes each). All numbers are little-endian. Files are written by
+The payload is the document id (8 bytes, the lowest value for none), the bytes a
+token id takes (1 byte) and the token ids, with 2 bytes each if the vocabulary
+allows it and 4 otherwise. All numbers are little-endian. Files are written by
 Spark's own text writer, which copies bytes as they are, so any file system that
 Spark can reach works and a lost task leaves nothing half-written behind.
 """
@@ -23,8 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 HEAD, CHECK = struct.Struct("<QI"), struct.Struct("<I")
+#: What stands before the token ids: document id and bytes of a token id.
+DOCUMENT = "<qB"
 NO_ID = -2**63
 END_ID = 2
+#: Documents in a file, at most; a file is read back as one value.
+FILE_DOCUMENTS = 20_000
 #: Entries of a worker's cache of encoded words before it starts anew.
 CACHE_WORDS = 300_000
 #: A word with the space before it, or white space up to that; the tokenizer never joins across these borders.
@@ -63,10 +68,16 @@ class Encoder:
         #: Tokens that are cut out of a text before it is split into words.
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.shown = self.tokenizer.model, _Shown(self.tokenizer.pre_tokenizer)
+        #: Bytes of an id.
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
         self.cache: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+        return self.packed(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def packed(self, ids: list[int]) -> bytes:
+        """Ids as they stand in a record."""
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def _word(self, unit: str) -> bytes:
         plain = _PLAIN.fullmatch(unit)
@@ -76,13 +87,13 @@ class Encoder:
         ids = self.cache.get(word)
         if ids is None:
             found = self.model.tokenize(word.translate(self.shown))
-            self.cache[word] = ids = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+            self.cache[word] = ids = self.packed([token.id for token in found])
         if signs and signs not in self.cache:
             self.cache[signs] = self._whole(signs)
         return ids + self.cache[signs] if signs else ids
 
     def encode(self, text: str) -> bytes:
-        """The text's token ids, 4 bytes each."""
+        """The text's token ids, ``width`` bytes each."""
         if not self.by_word or any(token in text for token in self.added):
             return self._whole(text)
         units, cache = _UNIT.findall(text), self.cache
@@ -136,20 +147,22 @@ def write_records(documents: DataFrame, path: str, tokenizer_json: str, end_id:
     latter. Rows without an id come first; repeated rows are all written.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_json), struct.pack("<I", end_id)
+        encoder = _encoder(tokenizer_json)
+        end = encoder.packed([end_id])
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
                 out = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    head = struct.pack("<q", NO_ID if doc_id is None else doc_id)
+                    head = struct.pack(DOCUMENT, NO_ID if doc_id is None else doc_id, encoder.width)
                     out.append(frame(head + encoder.encode(text or "") + end)[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     (documents.select(F.col("doc_id").cast("long"), "text")
      .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
      .mapInArrow(encode, "record binary")
-     .select(F.col("record").cast("string")).write.option("compression", "none").text(path))
+     .select(F.col("record").cast("string")).write
+     .option("compression", "none").option("maxRecordsPerFile", FILE_DOCUMENTS).text(path))
 
 
 def read_records(spark, path: str) -> DataFrame:
@@ -159,9 +172,9 @@ def read_records(spark, path: str) -> DataFrame:
             for name, content in zip(batch["path"], batch["content"]):
                 rows = []
                 for place, (at, payload) in enumerate(records(content)):
-                    doc_id = struct.unpack_from("<q", payload)[0]
-                    rows.append((name, place, None if doc_id == NO_ID else doc_id, at, len(payload),
-                                 len(payload) // 4 - 2, zlib.crc32(payload[8:])))
+                    doc_id, width = struct.unpack_from(DOCUMENT, payload)
+                    ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(DOCUMENT)).astype("<u4")
+                    rows.append((name, place, None if doc_id == NO_ID else doc_id, at, len(payload), len(ids), zlib.crc32(ids)))
                     if len(rows) == 10_000:
                         yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
                         rows = []
@@ -178,14 +191,15 @@ def token_records(documents: DataFrame, path: str, tokenizer_json: str) -> DataF
     The index holds ``doc_id``, ``start`` (token ids of all records before it),
     ``n_tokens``, ``ids_crc32``, ``file``, ``at`` and ``n_bytes``: a reader that
     shuffles opens a file at an offset and reads one record. All of it comes
-    from the files as written. Part files are named in ``doc_id`` order.
+    from the files as written. Part files are numbered in ``doc_id`` order.
     """
     spark = documents.sparkSession
     write_records(documents, f"{path}/records", tokenizer_json)
     read_records(spark, f"{path}/records").write.parquet(f"{path}/read")
     found = spark.read.parquet(f"{path}/read")
     sizes = found.groupBy("file").agg(F.sum("n_tokens").alias("n"))  # one row a file
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    part, piece = (F.regexp_extract("file", pattern, 1).cast("int") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)[^/]*$"))
+    before = Window.orderBy(part, piece).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start"))
     inside = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     (found.join(starts, "file")
