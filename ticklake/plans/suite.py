@@ -3,8 +3,8 @@
 Each query result is written to its own Parquet folder, and every execution
 is logged with the run-log schema (``run_id, table_name, query_id, name,
 repeat, seconds, result_rows, started_at``) that the run-log reports read.
-A failed query is logged with ``ERROR: `` and the first 200 characters of
-the message, and still carries its duration.
+A failed query is logged with ``ERROR: `` and the message, and still carries
+its duration.
 
 With ``share_daily`` the daily aggregate is computed once and kept in
 Spark's cache for the queries that need it, so the table is scanned four
