@@ -34,7 +34,8 @@ NO_WRITE = [n for n in ALL if n not in {"trade_dedup", "csv_line_validation", "c
                                         "message_meter_stream", "transaction_ts_stream", "message_dedup_stream",
                                         "csv_load_outcomes", "message_stream_totals", "hot_keys_approx",
                                         "load_duration_model", "message_dedup_window", "topic_trades_stream",
-                                        "feed_price_check", "consumer_speed_report", "generated_trades", "curated_trades"}
+                                        "feed_price_check", "consumer_speed_report", "generated_trades", "curated_trades",
+                                        "trade_csv_export", "feed_table_reconciliation", "liquidation_cascades"}
             and n != "return_correlation"]  # multiplies matrices in tasks that are sent daily returns only
 
 

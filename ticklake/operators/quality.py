@@ -217,3 +217,38 @@ def large_trades(trades: DataFrame, min_notional: float) -> DataFrame:
 LARGE_TRADES_SQL = """
 SELECT DISTINCT *, price * quantity AS notional FROM futures_trades WHERE price * quantity >= 1000000
 """
+
+
+def feed_table_reconciliation(feed: DataFrame, trades: DataFrame) -> DataFrame:
+    """Trades and quantity per symbol and day in a message feed and in the trade table.
+
+    ``feed`` holds landed trades with ``day``. Stored trades count once each, on
+    their load day, if they have a symbol, a price and a quantity. Symbols are
+    compared without surrounding white space and case. A side without trades has
+    0; both are added up before they meet, so no join is needed.
+    """
+    def usable(column: str) -> Column:
+        return F.col(column).isNotNull() & ~F.isnan(column)
+
+    stored = trades.where(F.col("symbol").isNotNull() & usable("price") & usable("quantity")) \
+        .select("event_date", "exchange", "id", "symbol", "quantity").distinct()
+    none, no_quantity = F.lit(0).cast("long"), F.lit(0.0)
+    one, quantity = F.lit(1).cast("long"), F.col("quantity")
+    sides = [(feed, "day", (one, none, quantity, no_quantity)), (stored, "event_date", (none, one, no_quantity, quantity))]
+    names = ["feed_trades", "table_trades", "feed_qty", "table_qty"]
+    rows = [side.select(canonical_symbol("symbol").alias("symbol"), F.col(day).alias("day"), *[v.alias(n) for v, n in zip(values, names)])
+            for side, day, values in sides]
+    return rows[0].unionByName(rows[1]).groupBy("symbol", "day").agg(*[F.sum(n).alias(n) for n in names])
+
+
+# ``feed`` holds the landed trades of all topics.
+FEED_TABLE_RECONCILIATION_SQL = """
+WITH f AS (SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol, day, count(*) AS n, sum(quantity) AS q
+           FROM feed WHERE topic = 'mkt.trades.v2' GROUP BY 1, 2),
+     t AS (SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol, event_date AS day, count(*) AS n, sum(quantity) AS q
+           FROM (SELECT DISTINCT * FROM futures_trades) WHERE symbol IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+                 AND quantity IS NOT NULL AND NOT isnan(quantity) GROUP BY 1, 2)
+SELECT symbol, day, coalesce(f.n, 0) AS feed_trades, coalesce(t.n, 0) AS table_trades,
+       coalesce(f.q, 0) AS feed_qty, coalesce(t.q, 0) AS table_qty
+FROM f FULL JOIN t USING (symbol, day)
+"""

@@ -88,3 +88,12 @@ SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*)::INTEGER AS days,
        CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
 FROM r a JOIN r b ON a.event_date = b.event_date AND a.symbol < b.symbol GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+REALIZED_VOLATILITY_SQL = _CLEAN_SQL + """,
+     s AS (SELECT symbol, exchange, exchange_ts_ns // 300000000000 AS i, arg_max(price, (exchange_ts_ns, id, event_date)) AS close
+           FROM k WHERE price > 0 GROUP BY ALL),
+     r AS (SELECT symbol, exchange, DATE '1970-01-01' + (i // 288)::INTEGER AS day,
+                  ln(close / lag(close) OVER (PARTITION BY symbol, exchange, i // 288 ORDER BY i)) AS r FROM s)
+SELECT symbol, exchange, day, count(r)::INTEGER AS returns, sqrt(sum(r * r)) AS volatility
+FROM r GROUP BY ALL HAVING count(r) > 0
+"""

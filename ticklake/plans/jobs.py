@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticklake.operators import trade_queries as tq
 from ticklake.operators import (asof, backfill, correlation, csv_ingest, daily, load_model, loads, market, messages, quality,
-                                runlog)
+                                runlog, time_gaps, value_check, volatility)
 from ticklake.session import fresh_path
-from ticklake.plans import backfill as generated, curate, ingest, suite
+from ticklake.plans import backfill as generated, curate, export, ingest, suite
 from ticklake.schemas import MESSAGE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 from ticklake.sources.messages import read_message_files
 from ticklake.sources.tables import read_table
@@ -441,10 +441,16 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_reconciliation(summary, _attempts(spark, data_dir))
 
 
+def load_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each loadable request have values that fit the trade table."""
+    return value_check.load_value_check(*_csv_inputs(spark, data_dir), _trades(spark, data_dir))
+
+
 # --- streams into tables ----------------------------------------------------
 
 # Record time after which a topic partition's missing offsets are given up.
 LATENESS = timedelta(days=1)
+TRADE_TOPIC, LIQUIDATION_TOPIC = "mkt.trades.v2", "mkt.liquidations.v1"
 
 
 def message_dedup_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,6 +473,18 @@ def feed_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.feed_price_check(topic_trades_stream(spark, data_dir), _trades(spark, data_dir))
 
 
+def feed_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded topic and compare its feed of trades with the trade table, by symbol and day."""
+    feed = topic_trades_stream(spark, data_dir).where(F.col("topic") == TRADE_TOPIC)
+    return quality.feed_table_reconciliation(feed, _trades(spark, data_dir))
+
+
+def liquidation_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded topic and group its liquidations into cascades."""
+    feed = topic_trades_stream(spark, data_dir).where(F.col("topic") == LIQUIDATION_TOPIC)
+    return time_gaps.liquidation_cascades(feed, timedelta(minutes=30))
+
+
 def consumer_speed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the recorded topic afresh and measure the consumer's speed per topic."""
     return speed.consumer_speed(read_message_files(spark, data_dir), fresh_path(spark, "consumer-speed"))
@@ -494,3 +512,18 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_symbol_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """VWAP and volume per stored spelling and per symbol."""
     return quality.canonical_symbol_vwap(_trades(spark, data_dir))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of a minute or more without trades of a venue, with the trades of others meanwhile."""
+    return time_gaps.feed_outages(_trades(spark, data_dir), timedelta(minutes=1))
+
+
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility per symbol, venue and day from five-minute returns of the clean trade table."""
+    return volatility.realized_volatility(curate.usable_trades(_trades(spark, data_dir)))
+
+
+def trade_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the trade table as CSV files by day; return their lines."""
+    return export.export_trades(_trades(spark, data_dir), fresh_path(spark, "trade-export"))
