@@ -117,15 +117,18 @@ _REQUEST_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(),
 
 def _answer(table: pa.Table) -> pa.Table:
     """Add up one bucket's requests and answer each slice with the totals of its keys, in key order."""
+    table = table.sort_by("slice")
     keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = [np.bincount(place, np.concatenate([np.frombuffer(x, np.uint32) for x in table.column(c).to_pylist()]),
                           len(distinct)).astype(np.int64) for c in ("train", "deleted")]
-    owner = np.repeat(table.column("slice").to_numpy(), [len(k) for k in keys])
+    stored = [t.astype(np.uint32 if t.max() < 2**32 else np.uint64) for t in totals]
+    numbers, first = np.unique(table.column("slice").to_numpy(), return_index=True)
+    bounds = np.cumsum([0, *map(len, keys)])[first]
     out = []
-    for number in np.unique(owner):
-        own = np.unique(place[owner == number])
-        out.append((int(number), *(t[own].astype(np.uint32 if t.max() < 2**32 else np.uint64).tobytes() for t in totals), len(own)))
+    for number, own in zip(numbers, np.split(place, bounds[1:])):
+        own = np.unique(own)
+        out.append((int(number), *(t[own].tobytes() for t in stored), len(own)))
     kind, bucket = table.column("kind")[0].as_py(), table.column("bucket")[0].as_py()
     numbers, train, deleted, lengths = zip(*out)
     first = [int(k == 0) for k in range(len(out))]  # a bucket's totals count once
