@@ -6,7 +6,8 @@ the best score up to every position. These are exact heuristics for an A* search
 that walks back from the end, so complete paths come out best first. No piece
 crosses from a word into the space behind it, so texts are searched word by word
 and the words' alternatives are combined into the N best segmentations of the
-whole text.
+whole text. What a word's second choice loses shows which words can depart from
+their best one; the forward pass finds it for many new words at a time.
 
 Characters that no piece covers become byte pieces, spaces are kept as they are,
 and one space is put in front of the text, as the model files expect. Decoding
@@ -19,9 +20,8 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import chain
 from math import inf
-from struct import pack, unpack
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from pyspark.sql.types import StructType
 CACHE_WORDS, CACHE_CHARACTERS = 300_000, 10_000_000
 #: Documents that a task encodes before it passes them on.
 SLICE = 64
+#: New words up to this length are searched together if all their characters come before ``LETTERS``.
+SHORT, LETTERS = 32, 0x250
 _UNIT = re.compile(r" *[^ ]+| +")
 #: A word with signs behind it. Where no piece crosses that border, the two are segmented, and remembered, apart.
 _WORD_AND_SIGNS = re.compile(r"( *[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]+)")
@@ -73,11 +75,36 @@ class Pieces:
         usual = [s for s, _ in self.score.values() if s > -1e8]
         #: Score of each byte piece: worse than any usual piece.
         self.byte_score = min(usual) - 10
+        self._flatten()
         #: Per word: ids of the best segmentation (4 bytes each), its score, and what the second choice loses.
         self.cache: dict[str, tuple[bytes, float, float]] = {}
         self.older: dict[str, tuple[bytes, float, float]] = {}
         self.cached_characters = 0
 
+    def _flatten(self) -> None:
+        """The tree as arrays: the node behind a node and a character (0: none), and each node's score and piece.
+
+        Characters are numbered from 1. ASCII ones that no piece covers stand for their byte piece.
+        """
+        ascii_ = [chr(b) for b in range(128)]
+        letters = ascii_ + sorted(c for c in self.score if len(c) == 1 and 128 <= ord(c) < LETTERS)
+        number = {c: k for k, c in enumerate(letters, 1)}
+        self.letter = np.zeros(LETTERS + 1, dtype=np.int32)
+        self.letter[[ord(c) for c in letters]] = range(1, len(letters) + 1)
+        root = {c: {"": (self.byte_score, (self.byte_id[ord(c)],))} for c in ascii_}
+        root = {c: root.get(c, {}) | self.tree.get(c, {}) for c in letters}
+        nodes, behind = [root], []
+        for at, node in enumerate(nodes):  # grows on the way
+            for c, child in node.items():
+                if c in number:
+                    behind.append((at, number[c], len(nodes)))
+                    nodes.append(child)
+        self.behind = np.zeros((len(nodes), len(letters) + 1), dtype=np.int32)
+        above, characters, below = np.array(behind).T
+        self.behind[above, characters] = below
+        self.node_score = np.array([node[""][0] if "" in node else -inf for node in nodes])
+        self.node_piece = np.array([node[""][1][0] if "" in node else -1 for node in nodes], dtype="<i4")
+
     def segment(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n_best`` best segmentations of one word as (score, ids), best first."""
         n_best, size = self.n_best, len(word)
@@ -125,63 +152,104 @@ class Pieces:
             found.append((-total, ids))
         return found
 
-    def _words(self, text: str) -> list[tuple[bytes, float, float]]:
-        """Per word of the text: best ids, their score, and the second choice's loss."""
+    def _search(self, words: list[str]) -> None:
+        """Remember new words: ids of the best segmentation, its score, and what the second choice loses."""
+        short = [word for word in words if len(word) <= SHORT]
+        sizes = np.fromiter(map(len, short), int, len(short))
+        characters = np.frombuffer("".join(short).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        text = np.zeros((len(short), SHORT + 1), dtype=np.int32)
+        text[np.arange(SHORT + 1) < sizes[:, None]] = self.letter[np.minimum(characters, LETTERS)]
+        plain = np.count_nonzero(text, axis=1) == sizes
+        for word in [word for word in words if len(word) > SHORT] + [short[k] for k in np.flatnonzero(~plain)]:
+            choices = self.segment(word)
+            loss = choices[0][0] - choices[1][0] if len(choices) > 1 else inf
+            self.cache[word] = pack(f"<{len(choices[0][1])}i", *choices[0][1]), choices[0][0], loss
+        short, sizes, text = [short[k] for k in np.flatnonzero(plain)], sizes[plain], np.ascontiguousarray(text[plain].T)
+        # For each end and word: the scores of the best and second way into it, and the best one's start and piece.
+        best, second = np.full((2, SHORT + 2, len(short)), -inf)
+        came, piece = np.zeros((2, SHORT + 2, len(short)), dtype="<i4")
+        best[0] = 0
+        for start in range(max(sizes, default=0)):
+            at, end = np.flatnonzero(text[start]), start
+            so_far, node = best[start, at], np.zeros(len(at), dtype=np.int32)
+            while len(at):
+                node = self.behind[node, text[end, at]]
+                on = np.flatnonzero(node)
+                at, so_far, node, end = at[on], so_far[on], node[on], end + 1
+                ends = np.flatnonzero(self.node_piece[node] >= 0)
+                word, total = at[ends], so_far[ends] + self.node_score[node[ends]]
+                before = best[end, word]
+                second[end, word] = np.maximum(second[end, word], np.minimum(before, total))
+                better = total >= before  # of equal ways, the one with the shortest last piece
+                word = word[better]
+                best[end, word], came[end, word], piece[end, word] = total[better], start, self.node_piece[node[ends[better]]]
+        ids, counts, loss = np.zeros((len(short), SHORT), dtype="<i4"), np.zeros(len(short), dtype=int), np.full(len(short), inf)
+        at, end, step = np.arange(len(short)), sizes, SHORT
+        while len(at):
+            step -= 1
+            ids[at, step] = piece[end, at]
+            counts[at] += 1
+            loss[at] = np.minimum(loss[at], best[end, at] - second[end, at])
+            end = came[end, at]
+            at, end = at[end > 0], end[end > 0]
+        data, row = ids.tobytes(), 4 * SHORT
+        found = zip(short, counts.tolist(), best[sizes, np.arange(len(short))].tolist(), loss.tolist())
+        for stop, (word, count, score, lost) in enumerate(found, 1):
+            self.cache[word] = data[stop * row - 4 * count:stop * row], score, lost
+
+    def _remember(self, words: set[str]) -> None:
+        """See that the cache holds these words."""
         if len(self.cache) > CACHE_WORDS or self.cached_characters > CACHE_CHARACTERS:
             self.older, self.cache, self.cached_characters = self.cache, {}, 0
-        words, cache = _UNIT.findall(" " + text), self.cache
-        for word in set(words).difference(cache):
+        cache, older, new, joined = self.cache, self.older, set(), []
+        for word in words.difference(cache):
             self.cached_characters += len(word)
-            if word in self.older:
-                cache[word] = self.older[word]
+            if word in older:
+                cache[word] = older[word]
                 continue
             parts = _WORD_AND_SIGNS.fullmatch(word) if self.signs_apart else None
             if parts:
-                (ids, score, loss), (more, added, other) = map(self._best, parts.groups())
-                cache[word] = ids + more, score + added, min(loss, other)
-            else:
-                self._best(word)
-        return [cache[word] for word in words]
+                joined.append((word, *parts.groups()))
+            new.update(parts.groups() if parts else (word,))
+        for word in new:
+            if word in older:
+                cache[word] = older[word]
+        self._search(list(new.difference(cache)))
+        for word, front, signs in joined:
+            (ids, score, loss), (more, added, other) = cache[front], cache[signs]
+            cache[word] = ids + more, score + added, min(loss, other)
 
-    def _best(self, word: str) -> tuple[bytes, float, float]:
-        found = self.cache.get(word) or self.older.get(word)
-        if found is None:
-            choices = self.segment(word)
-            loss = choices[0][0] - choices[1][0] if len(choices) > 1 else inf
-            found = pack(f"<{len(choices[0][1])}i", *choices[0][1]), choices[0][0], loss
-        self.cache[word] = found
-        return found
+    def encode(self, texts: list[str]) -> list[list[tuple[float, np.ndarray]]]:
+        """For each text its ``n_best`` best segmentations as (score, ids), best first."""
+        split = [_UNIT.findall(" " + text) if text else [] for text in texts]
+        self._remember(set().union(*split))
+        return [self._segmentations(words) for words in split]
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
-        """The ids of the best segmentation, and the scores of the ``n_best`` best ones."""
-        if not text:
-            return np.zeros(0, dtype="<i4"), [0.0]
-        words = self._words(text)
-        ids = np.frombuffer(b"".join([word[0] for word in words]), dtype="<i4")
-        if self.n_best > 2:
-            return ids, [score for score, _ in self.segmentations(text)]
-        top, loss = sum([word[1] for word in words]), min([word[2] for word in words])
-        return ids, [top, top - loss] if self.n_best == 2 and loss < inf else [top]
+    def segmentations(self, text: str) -> list[tuple[float, np.ndarray]]:
+        """The ``n_best`` best segmentations of one text as (score, ids), best first."""
+        return self.encode([text])[0]
 
-    def segmentations(self, text: str) -> list[tuple[float, list[int]]]:
-        """The ``n_best`` best segmentations of a text as (score, ids), best first.
+    def _segmentations(self, words: list[str]) -> list[tuple[float, np.ndarray]]:
+        """The ``n_best`` best segmentations of a text's words.
 
         Only the ``n_best - 1`` words that lose least by their second choice can
         depart from their best one.
         """
-        if not text:
-            return [(0.0, [])]
-        words, cached = _UNIT.findall(" " + text), self._words(text)
-        losses = nsmallest(self.n_best - 1, ((word[2], k) for k, word in enumerate(cached) if word[2] < inf))
-        choices = {k: self.segment(words[k]) for _, k in losses}
-        places, first = list(choices), (0,) * len(losses)
-        heap, seen, out = [(-sum(word[1] for word in cached), first)], {first}, []
+        cached = [self.cache[word] for word in words]
+        losses = [word[2] for word in cached]
+        if self.n_best == 2:
+            places = [losses.index(min(losses))] if losses else []
+        else:
+            places = nsmallest(self.n_best - 1, range(len(words)), key=losses.__getitem__)
+        choices = {k: self.segment(words[k]) for k in places if losses[k] < inf}
+        places, first = list(choices), (0,) * len(choices)
+        heap, seen, out = [(-sum([word[1] for word in cached]), first)], {first}, []
+        ids = [word[0] for word in cached]
         while heap and len(out) < self.n_best:
             cost, choice = heappop(heap)
-            ids = [unpack(f"<{len(word[0]) // 4}i", word[0]) for word in cached]
             for k, c in zip(places, choice):
-                ids[k] = choices[k][c][1]
-            out.append((-cost, list(chain.from_iterable(ids))))
+                ids[k] = pack(f"<{len(choices[k][c][1])}i", *choices[k][c][1])
+            out.append((-cost, np.frombuffer(b"".join(ids), dtype="<i4")))
             for j, k in enumerate(places):
                 n = choice[j] + 1
                 after = choice[:j] + (n,) + choice[j + 1:]
@@ -202,16 +270,27 @@ def _pieces(model_file: str, n_best: int) -> Pieces:
     return Pieces(model_file, n_best)
 
 
+def _offsets(lists: list) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+
+
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    """One list of ids a row."""
+    return pa.ListArray.from_arrays(_offsets(ids), pa.array(np.concatenate([np.zeros(0, dtype="<i4"), *ids]), pa.int32()))
+
+
 def encode_documents(documents: DataFrame, model_file: str, n_best: int = 2) -> DataFrame:
-    """Add ``piece_ids``, ``n_pieces``, ``scores`` and ``restored`` to each document.
+    """Add ``piece_ids``, ``n_pieces``, ``scores``, ``restored`` and ``other_ids`` to each document.
 
-    ``piece_ids`` is the best segmentation, ``scores`` has the scores of the
-    ``n_best`` best ones (fewer if the text allows fewer), and ``restored`` says
-    whether decoding gave back the text. Null and empty texts have no pieces.
+    ``piece_ids`` is the best segmentation and ``other_ids`` has the next best
+    ones, ``n_best`` in all (fewer if the text allows fewer). ``scores`` has the
+    scores of all of them, best first, and ``restored`` says whether decoding
+    each gave back the text. Null and empty texts have no pieces.
     Columns of these names are replaced. ``model_file`` must be readable on
     every executor.
     """
-    added = {"piece_ids": pa.list_(pa.int32()), "n_pieces": pa.int64(), "scores": pa.list_(pa.float64()), "restored": pa.bool_()}
+    added = {"piece_ids": pa.list_(pa.int32()), "n_pieces": pa.int64(), "scores": pa.list_(pa.float64()), "restored": pa.bool_(),
+             "other_ids": pa.list_(pa.list_(pa.int32()))}
     kept = documents.drop(*added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,17 +298,16 @@ def encode_documents(documents: DataFrame, model_file: str, n_best: int = 2) ->
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
-                ids, scores, restored = [], [], []
-                for text in part.column("text").to_pylist():
-                    found, best = pieces.encode(text or "")
-                    ids.append(found)
-                    scores.append(best)
-                    restored.append(pieces.decode(found) == (text or ""))
-                sizes = [len(x) for x in ids]
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-                columns = [lists, *[pa.array(x, added[c]) for c, x in (("n_pieces", sizes), ("scores", scores), ("restored", restored))]]
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                found = pieces.encode(texts)
+                best, others = [x[0][1] for x in found], [[ids for _, ids in x[1:]] for x in found]
+                scores = [[score for score, _ in x] for x in found]
+                restored = [all(pieces.decode(ids) == text for _, ids in x) for x, text in zip(found, texts)]
+                columns = [_lists(best), *[pa.array(x, added[c]) for c, x in (
+                    ("n_pieces", [len(x) for x in best]), ("scores", scores), ("restored", restored))],
+                    pa.ListArray.from_arrays(_offsets(others), _lists([ids for x in others for ids in x]))]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
 
     schema = StructType(kept.schema.fields + StructType.fromDDL(
-        "piece_ids array<int>, n_pieces long, scores array<double>, restored boolean").fields)
+        "piece_ids array<int>, n_pieces long, scores array<double>, restored boolean, other_ids array<array<int>>").fields)
     return kept.mapInArrow(encode, schema)
