@@ -155,3 +155,17 @@ def test_load_outcomes_cover_every_request_day(spark, scale):
         assert re.fullmatch(r".+_\d+_\d{4}-\d{2}-\d{2}_[0-9a-f]{8}", r.label)
         assert (r.rows > 0 or r.bytes >= 0) and (r.ok or r.rows == 0)
     assert len({r.label for r in out}) == len(out)
+
+
+def test_jobs_do_not_grow_with_the_requests(spark):
+    """Forty requests for the same two days take as many Spark jobs as one. The file is made up for the test."""
+    lines = _lines(spark, {1: ["ex,AAA,10,11,1,buy,1.5,2", "ex,BBB,10,11,2,buy,1.5,2"]})
+    tracker, jobs_run = spark.sparkContext.statusTracker(), []
+    for count in (1, 40):
+        target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/trades"
+        before = len(tracker.getJobIdsForGroup(None))
+        outcomes = ingest.load_csv_requests(lines, _requests(spark, [(k, 1, COLS, ",", 0, 2) for k in range(count)]), target).collect()
+        jobs_run.append(len(tracker.getJobIdsForGroup(None)) - before)
+        assert len(outcomes) == 2 * count and all(o.ok and o.rows == 2 and o.seconds > 0 for o in outcomes)
+        assert spark.read.schema(TRADE_SCHEMA).parquet(target).count() == 4 * count
+    assert jobs_run[1] <= jobs_run[0] + 10

@@ -5,17 +5,18 @@ and a run of days; every parsed line is stored once per day, stamped with
 that day. The plan:
 
 1. Parse: every used line is typed and checked once and written to the shared
-   folder, parted by request. Counting lines and bad lines there gives one
-   summary row per request, which fixes which requests pass.
-2. Load: each day of a passing request is a Spark job of its own, with up to
-   the request's ``concurrency`` of them at once. Each commits to a folder of
-   its own inside the day's partition, so loads cannot disturb each other and
-   a job that dies adds nothing. A failing request adds nothing either.
+   folder, parted by the request's first day. Counting lines and bad lines there
+   gives one summary row per request, which fixes which requests pass.
+2. Load: one Spark job writes all loads of a calendar day, so the number of jobs
+   does not grow with the requests. It commits to a folder of its own inside the
+   day's partition, so runs cannot disturb each other and a job that dies adds
+   nothing. Its loads are then tried one by one, so that a load that cannot be
+   written does not stop the others. A failing request adds nothing either.
 3. Report: one outcome row per request and day with a label of the form
    ``prefix_concurrency_date_8hex``, ok, rows, bytes and that load's seconds.
 
 No file content passes through the driver: executors read lines and write
-Parquet; the driver only sees the per-request summary.
+Parquet; the driver only sees the days.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
-from urllib.parse import quote
+from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, Row, SparkSession, functions as F
 
 from ticklake.operators import csv_ingest
@@ -119,55 +121,102 @@ def validated_requests(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 OUTCOME_SCHEMA = ("label string, request_id long, event_date date, concurrency int, ok boolean, rows long, bytes long, "
                   "seconds double, error string")
+OUTCOME_COLUMNS = [column.split()[0] for column in OUTCOME_SCHEMA.split(", ")]
 
 
 def load_csv_requests(lines: DataFrame, requests: DataFrame, target: str, run_token: str | None = None) -> DataFrame:
     """Load every request into ``target`` and return one outcome row per request and day.
 
-    Requests are taken one after another, each with up to its ``concurrency``
-    of day loads at once. A Parquet folder takes loads at once; a catalog
-    table takes one at a time. A load that raises an error is reported with
-    its text and does not stop the others.
+    A Parquet folder takes all loads of a day in one job, and as many days at
+    once as the highest ``concurrency`` asks for. A catalog table takes one
+    load at a time. A load that raises an error is reported with its text and
+    does not stop the others. Files in a folder also hold ``request_id`` and
+    ``written_ns``, the writing task's clock at each row: a load's seconds are
+    the time that tasks spent on its rows and on its outcome.
     """
     spark = lines.sparkSession
     work, token = fresh_path(spark, "csv-load"), run_token or uuid.uuid4().hex
     csv_ingest.parse_lines(csv_ingest.request_lines(lines, requests)) \
-        .select("request_id", "reason", *csv_ingest.CSV_FIELD_TYPES) \
-        .hint("rebalance", "request_id").write.partitionBy("request_id").parquet(work)
-    parsed = spark.read.schema(csv_ingest.PARSED_SCHEMA).parquet(work)
-    outcomes = []
-    for request in csv_ingest.summarise(lines, requests, parsed).orderBy("request_id").collect():
-        rows = parsed.where(F.col("request_id") == F.lit(request.request_id))
-        days = [request.start_date + timedelta(days=k) for k in range(request.days)]
-        at_once = max(1, request.concurrency) if "/" in target else 1
-        with ThreadPoolExecutor(at_once) as loaders:
-            outcomes += loaders.map(lambda day: _load_day(rows, request, day, target, token), days)
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
-
-
-def _load_day(rows: DataFrame, request: Row, day: date, target: str, token: str) -> tuple:
-    """Load one day of a request and return its outcome.
+        .select("start_date", "request_id", "reason", *csv_ingest.CSV_FIELD_TYPES) \
+        .hint("rebalance", "start_date").sortWithinPartitions("start_date", "request_id") \
+        .write.partitionBy("start_date").parquet(f"{work}/parsed")
+    parsed = spark.read.schema(f"{csv_ingest.PARSED_SCHEMA}, start_date date").parquet(f"{work}/parsed")
+    csv_ingest.summarise(lines, requests, parsed).write.parquet(f"{work}/requests")
+    summary = spark.read.parquet(f"{work}/requests")
+    loads = summary.select("*", F.explode(csv_ingest.request_days()).alias("event_date"))
+    passing = loads.where((F.col("bad_lines") == 0) & (F.col("lines") > 0))
+    if "/" in target:
+        days = passing.groupBy("event_date").agg(F.max("days").alias("days"), F.max("concurrency").alias("at_once")).collect()
+        folder = f"load={uuid.uuid4().hex}"
+        with ThreadPoolExecutor(max([1, *[day.at_once for day in days]])) as loaders:
+            alone = list(loaders.map(lambda day: _load_day(parsed, passing, day, f"{target}/event_date={day.event_date}", folder), days))
+        paths = [f"{target}/event_date={day.event_date}/{folder}" for day, found in zip(days, alone) if found is None]
+        alone = [load for found in alone for load in found or ()]
+    else:
+        paths, alone = [], [_load_alone(parsed, load, target) for load in passing.orderBy("request_id", "event_date").toLocalIterator()]
+    times = spark.createDataFrame(alone, "request_id long, event_date date, spent double, error string")
+    if paths:
+        written = spark.read.schema("request_id long, written_ns long, event_date date").option("basePath", target).parquet(*paths)
+        by_task = written.groupBy("request_id", "event_date", F.col("_metadata.file_path")).agg(
+            ((F.max("written_ns") - F.min("written_ns")) / 1e9).alias("spent"))
+        times = times.unionByName(by_task.groupBy("request_id", "event_date").agg(F.sum("spent").alias("spent")), allowMissingColumns=True)
+
+    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([_outcome(load, token) for load in batch.itertuples()], columns=OUTCOME_COLUMNS)
+
+    return reliable_checkpoint(loads.join(times, ["request_id", "event_date"], "left").mapInPandas(report, OUTCOME_SCHEMA))
+
+
+def _load_day(parsed: DataFrame, passing: DataFrame, day: Row, partition: str, folder: str) -> list[tuple] | None:
+    """Write all loads of one day to ``folder`` in the day's partition; if that fails, one by one, and return what came of each."""
+    spark, started = parsed.sparkSession, time.perf_counter()
+    loads = passing.where(F.col("event_date") == F.lit(day.event_date))
+    near = F.col("start_date").between(F.lit(day.event_date - timedelta(days=day.days - 1)), F.lit(day.event_date))
+    clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
+    rows = stamp_date(parsed.where(near).join(loads.select("request_id"), "request_id"), day.event_date)
+    stored = rows.select(*[c for c in TRADE_COLUMNS if c != "event_date"], "request_id", clock.alias("written_ns"))
+    try:
+        stored.write.parquet(f"{partition}/{folder}")
+        return None
+    except Exception as exc:
+        error = str(exc)
+    try:  # leave nothing of the failed job behind
+        spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(f"{partition}/{folder}")
+    except Exception:
+        spent = time.perf_counter() - started
+        return [(load.request_id, day.event_date, spent, error) for load in loads.select("request_id").toLocalIterator()]
+    return [_load_alone(parsed, load, partition, folder) for load in loads.toLocalIterator()]
+
+
+def _load_alone(parsed: DataFrame, load: Row, target: str, folder: str | None = None) -> tuple:
+    """Write one load, to a folder of its own in a day's partition or to a catalog table; return its seconds and error."""
+    started, error = time.perf_counter(), None
+    rows = parsed.where((F.col("start_date") == F.lit(load.start_date)) & (F.col("request_id") == F.lit(load.request_id)))
+    stamped = stamp_date(rows, load.event_date).select(*TRADE_COLUMNS)
+    try:
+        if folder:
+            stamped.drop("event_date").write.parquet(f"{target}/{folder}-{load.request_id}")
+        else:
+            append_trades(stamped, target)
+    except Exception as exc:
+        error = str(exc)
+    return load.request_id, load.event_date, time.perf_counter() - started, error
+
+
+def _outcome(load, token: str) -> tuple:
+    """The outcome row of one load.
 
     The 8 hex digits of the label are a hash of the run's token, the request
     and the day, so a rerun gets new labels.
     """
-    started, error = time.perf_counter(), None
-    digits = hashlib.sha256(f"{token}|{request.request_id}|{day}".encode()).hexdigest()[:8]
-    label = f"{request.label_prefix}_{request.concurrency}_{day}_{digits}"
-    if request.bad_lines:
-        error = f"{request.bad_lines} bad lines"
-    else:
-        try:
-            stamped = stamp_date(rows, day).select(*TRADE_COLUMNS)
-            if "/" in target:
-                stamped.drop("event_date").write.parquet(f"{target}/event_date={day}/load={quote(label, safe='')}")
-            else:
-                append_trades(stamped, target)
-        except Exception as exc:
-            error = str(exc)
-    ok = error is None
-    return (label, request.request_id, day, request.concurrency, ok, request.lines if ok else 0,
-            request.file_bytes if ok else 0, time.perf_counter() - started, error)
+    started = time.perf_counter()
+    digits = hashlib.sha256(f"{token}|{load.request_id}|{load.event_date}".encode()).hexdigest()[:8]
+    label = f"{load.label_prefix}_{load.concurrency}_{load.event_date}_{digits}"
+    error = f"{load.bad_lines} bad lines" if load.bad_lines else load.error
+    ok, spent = error is None, 0.0 if pd.isna(load.spent) else load.spent
+    return (label, load.request_id, load.event_date, load.concurrency, ok, load.lines if ok else 0,
+            load.file_bytes if ok else 0, spent + time.perf_counter() - started, error)
 
 
 def write_bad_lines(lines: DataFrame, requests: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
