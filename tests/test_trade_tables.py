@@ -60,6 +60,21 @@ def test_backfill_is_the_same_in_any_batches(spark):
                             "buy" if u("side") < 0.5 else "sell", dt.date(2025, 11, 14), dt.datetime(2025, 11, 14, 12))
 
 
+def test_backfill_takes_as_many_jobs_for_any_number_of_batches(spark, monkeypatch):
+    """Overlapping plans with one batch and with many, some of them written by several tasks."""
+    monkeypatch.setattr(backfill, "TASK_ROWS", 3)
+    tracker, jobs_run = spark.sparkContext.statusTracker(), []
+    for batch_rows in (10, 4, 1):
+        plans = [(k, 42, "ex", dt.date(2025, 11, 14), 2, 5, 10, batch_rows, ["A"], [1.0], [1.0], [2.0], [1.0]) for k in (1, 2)]
+        out, before = fresh_path(spark, "backfill"), len(tracker.getJobIdsForGroup(None))
+        progress = backfill.backfill_trades(spark.createDataFrame(plans, PLANS), out).collect()
+        jobs_run.append(len(tracker.getJobIdsForGroup(None)) - before)
+        assert len(progress) == 4 * -(-10 // batch_rows) and all(0 <= r.seconds < 600 and r.rows <= batch_rows for r in progress)
+        made = backfill.backfilled_trades(spark, out).select("plan_id", "event_date", "id").collect()
+        assert sorted(made) == [(k, dt.date(2025, 11, d), i) for k in (1, 2) for d in (14, 15) for i in range(5, 15)]
+    assert max(jobs_run) <= min(jobs_run) + 5
+
+
 def trade(id: int, symbol="A", side="buy", price=1.0, quantity=1.0, day=1) -> tuple:
     return symbol, id, "ex", id, None, price, quantity, side, dt.date(2025, 1, day), dt.datetime(2025, 1, day, 12)
 

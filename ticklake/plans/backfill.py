@@ -8,54 +8,72 @@ backfill can be made again.
 
 from __future__ import annotations
 
-import time
-from datetime import date, timedelta
+import uuid
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ticklake.functions.timecols import NS_PER_DAY
-from ticklake.operators.csv_ingest import noon_utc
-from ticklake.schemas import TRADE_COLUMNS
+from ticklake.operators.csv_ingest import noon_utc, request_days
+from ticklake.schemas import TRADE_COLUMNS, TRADE_SCHEMA
 
-#: Rows that one task makes and writes.
+#: The most rows that one task makes and writes.
 TASK_ROWS = 1_000_000
-PROGRESS_SCHEMA = ("plan_id long, event_date date, batch_no int, first_id long, rows long, day_rows long, "
-                   "started_at timestamp, seconds double")
 
 
-def uniform(seed: int, day: date, column: str, trade_id: Column) -> Column:
-    """A number in [0, 1) from the first 52 bits of the MD5 of ``seed|day|column|id``."""
-    digits = F.substring(F.md5(F.concat(F.lit(f"{seed}|{day}|{column}|"), trade_id.cast("string"))), 1, 13)
+def uniform(column: str) -> Column:
+    """A number in [0, 1) from the first 52 bits of the MD5 of ``seed|event_date|column|id``; ``_key`` is the text's start."""
+    digits = F.substring(F.md5(F.concat("_key", F.lit(f"{column}|"), F.col("id").cast("string"))), 1, 13)
     return F.conv(digits, 16, 10).cast("double") / F.lit(2.0**52)
 
 
-def _pick(draw: Column, upto: list[float], values: list) -> Column:
-    """The value whose upper bound is the first above ``draw``."""
-    bounds = F.array(*[F.lit(float(x)) for x in upto])
-    return F.get(F.array(*[F.lit(v) for v in values]), F.size(F.filter(bounds, lambda bound: bound <= draw)))
+def _place(draw: Column, upto: str) -> Column:
+    """The place, from 0, of the first upper bound above ``draw``."""
+    return F.size(F.filter(upto, lambda bound: bound <= draw))
 
 
-def plan_trades(spark: SparkSession, plan: Row, day: date, first_id: int, rows: int) -> DataFrame:
-    """The plan's trades of ``day`` with ``rows`` ids from ``first_id`` on."""
-    made = spark.range(first_id, first_id + rows, numPartitions=-(-rows // TASK_ROWS) or 1)
-    midnight = (day - date(1970, 1, 1)).days * NS_PER_DAY
+def planned_batches(plans: DataFrame) -> DataFrame:
+    """One row per batch: its plan, day, number, first id, rows, and the day's rows up to its end.
 
-    def draw(column: str) -> Column:
-        return uniform(plan.seed, day, column, F.col("id"))
+    ``first_task`` numbers the tasks that write the batches: each has one, or
+    several if the batch has more than ``TASK_ROWS`` rows (``batch_tasks``).
+    """
+    most = F.least("batch_rows", "rows_per_day")
+    sized = plans.where("days >= 1 and rows_per_day >= 1").select(
+        "*", F.ceil(F.col("rows_per_day") / F.col("batch_rows")).alias("_batches"), F.ceil(most / F.lit(TASK_ROWS)).alias("batch_tasks"))
+    tasks = F.col("days") * F.col("_batches") * F.col("batch_tasks")
+    before = F.sum(tasks).over(Window.orderBy(*plans.columns).rowsBetween(Window.unboundedPreceding, -1))
+    days = sized.select("*", F.coalesce(before, F.lit(0)).alias("_before"), F.posexplode(request_days()).alias("_day", "event_date"))
+    batches = days.select("*", F.explode(F.sequence(F.lit(0), F.col("_batches").cast("int") - 1)).alias("batch_no"))
+    done = F.col("batch_no") * F.col("batch_rows")
+    return batches.withColumn("rows", F.least("batch_rows", F.col("rows_per_day") - done)).withColumns({
+        "day_rows": done + F.col("rows"), "first_id": F.col("first_id") + done,
+        "first_task": F.col("_before") + (F.col("_day") * F.col("_batches") + F.col("batch_no")) * F.col("batch_tasks")})
+
+
+def batch_trades(batches: DataFrame) -> DataFrame:
+    """The trades of planned batches, each row with its batch's ``first_task`` and the time at which its task began."""
+    count = batches.agg(F.max(F.col("first_task") + F.col("batch_tasks"))).head()[0] or 1
+    parts = batches.select("*", F.posexplode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(TASK_ROWS))).alias("_part", "_done")) \
+        .repartitionById(count, (F.col("first_task") + F.col("_part")).cast("int"))
+    clock = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")
+    last = F.col("first_id") + F.least(F.col("_done") + F.lit(TASK_ROWS), F.col("rows")) - 1
+    key = F.concat(F.col("seed").cast("string"), F.lit("|"), F.col("event_date").cast("string"), F.lit("|"))
+    made = parts.withColumns({"began_at": F.timestamp_millis(clock), "_key": key}) \
+        .select("*", F.explode(F.sequence(F.col("first_id") + F.col("_done"), last)).alias("id")) \
+        .withColumn("_band", _place(uniform("band"), "price_upto"))
 
     def moment(column: str) -> Column:
-        return F.lit(midnight) + (F.lit(float(NS_PER_DAY)) * draw(column)).cast("long")
+        midnight = F.unix_date("event_date").cast("long") * F.lit(NS_PER_DAY)
+        return (midnight + (F.lit(float(NS_PER_DAY)) * uniform(column)).cast("long")).alias(column)
 
-    made = made.withColumn("_band", draw("band"))  # used twice below
-    low, high = (_pick(F.col("_band"), plan.price_upto, [float(x) for x in values]) for values in (plan.price_low, plan.price_high))
-    event_date = F.lit(day)
+    low, high = F.get("price_low", F.col("_band")), F.get("price_high", F.col("_band"))
     return made.select(
-        F.lit(plan.plan_id).cast("long").alias("plan_id"), _pick(draw("symbol"), plan.symbol_upto, plan.symbols).alias("symbol"),
-        "id", F.lit(plan.exchange).alias("exchange"), moment("exchange_ts_ns").alias("exchange_ts_ns"),
-        moment("local_ts_ns").alias("local_ts_ns"), (low + draw("price") * (high - low)).alias("price"),
-        (F.lit(10.0) * draw("quantity")).alias("quantity"),
-        F.when(draw("side") < 0.5, F.lit("buy")).otherwise(F.lit("sell")).alias("side"),
-        event_date.alias("event_date"), noon_utc(event_date).alias("etl_time"))
+        F.col("plan_id").cast("long").alias("plan_id"), F.get("symbols", _place(uniform("symbol"), "symbol_upto")).alias("symbol"),
+        "id", "exchange", moment("exchange_ts_ns"), moment("local_ts_ns"), (low + uniform("price") * (high - low)).alias("price"),
+        (F.lit(10.0) * uniform("quantity")).alias("quantity"),
+        F.when(uniform("side") < 0.5, F.lit("buy")).otherwise(F.lit("sell")).alias("side"),
+        "event_date", noon_utc(F.col("event_date")).alias("etl_time"), "first_task", "began_at")
 
 
 def backfill_trades(plans: DataFrame, target: str) -> DataFrame:
@@ -63,24 +81,25 @@ def backfill_trades(plans: DataFrame, target: str) -> DataFrame:
 
     Each day of a plan is written in batches of at most ``batch_rows`` rows,
     with ids running on from batch to batch, to a folder partitioned by
-    ``event_date``. Plans that overlap each write all their rows. ``day_rows``
-    is the day's running total.
+    ``event_date``. One Spark job writes all batches, each in tasks and files
+    of its own. Plans that overlap each write all their rows. ``day_rows`` is
+    the day's running total. A batch's seconds last from the start of its first
+    task to the end of its last file.
     """
-    spark, progress = plans.sparkSession, []
-    for plan in plans.orderBy("plan_id").toLocalIterator():
-        for day in (plan.start_date + timedelta(days=k) for k in range(plan.days)):
-            for batch_no, done in enumerate(range(0, plan.rows_per_day, plan.batch_rows)):
-                rows, first_id = min(plan.batch_rows, plan.rows_per_day - done), plan.first_id + done
-                started_at, started = time.time(), time.perf_counter()
-                plan_trades(spark, plan, day, first_id, rows).write.mode("append").partitionBy("event_date").parquet(target)
-                progress.append((plan.plan_id, day, batch_no, first_id, rows, done + rows, started_at, time.perf_counter() - started))
-    rows = spark.createDataFrame(progress, PROGRESS_SCHEMA.replace("started_at timestamp", "started_at double"))
-    return rows.withColumn("started_at", F.timestamp_micros((F.col("started_at") * 1e6).cast("long")))
+    batches, run = planned_batches(plans), uuid.uuid4().hex
+    batch_trades(batches).withColumn("run", F.lit(run)).write.mode("append").partitionBy("event_date").parquet(target)
+    ended = F.unix_micros(F.max("_metadata.file_modification_time"))
+    written = plans.sparkSession.read.schema("first_task long, began_at timestamp, run string, event_date date").parquet(target) \
+        .where(F.col("run") == F.lit(run)).groupBy("first_task").agg(
+            F.min("began_at").alias("started_at"), ((ended - F.unix_micros(F.min("began_at"))) / 1e6).alias("seconds"))
+    return batches.join(written, "first_task").orderBy("first_task").select(
+        "plan_id", "event_date", "batch_no", "first_id", "rows", "day_rows", "started_at", "seconds")
 
 
 def backfilled_trades(spark: SparkSession, target: str) -> DataFrame:
     """The trades that ``backfill_trades`` wrote, with their plan."""
-    return spark.read.parquet(target).select("plan_id", *TRADE_COLUMNS)
+    schema = StructType([StructField("plan_id", LongType()), *TRADE_SCHEMA])
+    return spark.read.schema(schema).parquet(target).select("plan_id", *TRADE_COLUMNS)
 
 
 def _draw_sql(column: str) -> str:
