@@ -59,17 +59,20 @@ def batch_trades(batches: DataFrame) -> DataFrame:
     clock = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")
     last = F.col("first_id") + F.least(F.col("_done") + F.lit(TASK_ROWS), F.col("rows")) - 1
     key = F.concat(F.col("seed").cast("string"), F.lit("|"), F.col("event_date").cast("string"), F.lit("|"))
+    # The draws that are compared with bounds come out of a one-element explode. Otherwise they would be moved into the
+    # comparison and drawn anew for every bound.
     made = parts.withColumns({"began_at": F.timestamp_millis(clock), "_key": key}) \
         .select("*", F.explode(F.sequence(F.col("first_id") + F.col("_done"), last)).alias("id")) \
-        .withColumn("_band", _place(uniform("band"), "price_upto"))
+        .select("*", F.explode(F.array(F.struct(uniform("band").alias("band"), uniform("symbol").alias("symbol")))).alias("_draw"))
 
     def moment(column: str) -> Column:
         midnight = F.unix_date("event_date").cast("long") * F.lit(NS_PER_DAY)
         return (midnight + (F.lit(float(NS_PER_DAY)) * uniform(column)).cast("long")).alias(column)
 
-    low, high = F.get("price_low", F.col("_band")), F.get("price_high", F.col("_band"))
+    band = _place(F.col("_draw.band"), "price_upto")
+    low, high = F.get("price_low", band), F.get("price_high", band)
     return made.select(
-        F.col("plan_id").cast("long").alias("plan_id"), F.get("symbols", _place(uniform("symbol"), "symbol_upto")).alias("symbol"),
+        F.col("plan_id").cast("long").alias("plan_id"), F.get("symbols", _place(F.col("_draw.symbol"), "symbol_upto")).alias("symbol"),
         "id", "exchange", moment("exchange_ts_ns"), moment("local_ts_ns"), (low + uniform("price") * (high - low)).alias("price"),
         (F.lit(10.0) * uniform("quantity")).alias("quantity"),
         F.when(uniform("side") < 0.5, F.lit("buy")).otherwise(F.lit("sell")).alias("side"),
