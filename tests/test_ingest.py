@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from ticklake.operators import csv_ingest
 from ticklake.plans import ingest, jobs
@@ -169,3 +170,18 @@ def test_jobs_do_not_grow_with_the_requests(spark):
         assert len(outcomes) == 2 * count and all(o.ok and o.rows == 2 and o.seconds > 0 for o in outcomes)
         assert spark.read.schema(TRADE_SCHEMA).parquet(target).count() == 4 * count
     assert jobs_run[1] <= jobs_run[0] + 10
+
+
+def test_lines_of_one_block_are_parsed_by_several_tasks(spark):
+    """A file that Spark reads with one task is parsed by more. Its lines are made up for the test."""
+    lines = _lines(spark, {1: [f"ex,AAA,10,11,{k},buy,1.5,2" for k in range(200)]}).coalesce(1)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few lines together again
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        parsed = csv_ingest.parse_lines(csv_ingest.request_lines(lines, _requests(spark, [(1, 1, COLS, ",", 0, 1)])))
+        rows = parsed.select("id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(r.id for r in rows) == list(range(200))
+    assert len({r.task for r in rows}) > 1

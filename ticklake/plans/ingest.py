@@ -130,17 +130,19 @@ def load_csv_requests(lines: DataFrame, requests: DataFrame, target: str, run_to
     A Parquet folder takes all loads of a day in one job, and as many days at
     once as the highest ``concurrency`` asks for. A catalog table takes one
     load at a time. A load that raises an error is reported with its text and
-    does not stop the others. Files in a folder also hold ``request_id`` and
-    ``written_ns``, the writing task's clock at each row: a load's seconds are
-    the time that tasks spent on its rows and on its outcome.
+    does not stop the others. Files in a folder also hold ``request_id``,
+    ``piece`` (a run of the request's parsed lines) and ``written_ns``, the
+    writing task's clock at each row: a load's seconds are the time that tasks
+    spent on its rows and on its outcome.
     """
     spark = lines.sparkSession
     work, token = fresh_path(spark, "csv-load"), run_token or uuid.uuid4().hex
     csv_ingest.parse_lines(csv_ingest.request_lines(lines, requests)) \
         .select("start_date", "request_id", "reason", *csv_ingest.CSV_FIELD_TYPES) \
         .hint("rebalance", "start_date").sortWithinPartitions("start_date", "request_id") \
+        .withColumn("piece", F.spark_partition_id()) \
         .write.partitionBy("start_date").parquet(f"{work}/parsed")
-    parsed = spark.read.schema(f"{csv_ingest.PARSED_SCHEMA}, start_date date").parquet(f"{work}/parsed")
+    parsed = spark.read.schema(f"{csv_ingest.PARSED_SCHEMA}, piece int, start_date date").parquet(f"{work}/parsed")
     csv_ingest.summarise(lines, requests, parsed).write.parquet(f"{work}/requests")
     summary = spark.read.parquet(f"{work}/requests")
     loads = summary.select("*", F.explode(csv_ingest.request_days()).alias("event_date"))
@@ -156,8 +158,8 @@ def load_csv_requests(lines: DataFrame, requests: DataFrame, target: str, run_to
         paths, alone = [], [_load_alone(parsed, load, target) for load in passing.orderBy("request_id", "event_date").toLocalIterator()]
     times = spark.createDataFrame(alone, "request_id long, event_date date, spent double, error string")
     if paths:
-        written = spark.read.schema("request_id long, written_ns long, event_date date").option("basePath", target).parquet(*paths)
-        by_task = written.groupBy("request_id", "event_date", F.col("_metadata.file_path")).agg(
+        written = spark.read.schema("request_id long, piece int, written_ns long, event_date date").option("basePath", target).parquet(*paths)
+        by_task = written.groupBy("request_id", "event_date", "piece", F.col("_metadata.file_path")).agg(
             ((F.max("written_ns") - F.min("written_ns")) / 1e9).alias("spent"))
         times = times.unionByName(by_task.groupBy("request_id", "event_date").agg(F.sum("spent").alias("spent")), allowMissingColumns=True)
 
@@ -175,7 +177,7 @@ def _load_day(parsed: DataFrame, passing: DataFrame, day: Row, partition: str, f
     near = F.col("start_date").between(F.lit(day.event_date - timedelta(days=day.days - 1)), F.lit(day.event_date))
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
     rows = stamp_date(parsed.where(near).join(loads.select("request_id"), "request_id"), day.event_date)
-    stored = rows.select(*[c for c in TRADE_COLUMNS if c != "event_date"], "request_id", clock.alias("written_ns"))
+    stored = rows.select(*[c for c in TRADE_COLUMNS if c != "event_date"], "request_id", "piece", clock.alias("written_ns"))
     try:
         stored.write.parquet(f"{partition}/{folder}")
         return None
