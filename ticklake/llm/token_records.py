@@ -15,7 +15,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -50,6 +50,18 @@ class _Shown(dict):
         return shown
 
 
+class _Words(dict):
+    """Encoded words; a new one is encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.encode(word)
+        return ids
+
+
 class Encoder:
     """A tokenizers file whose words are encoded once and then remembered.
 
@@ -70,7 +82,9 @@ class Encoder:
         self.model, self.shown = self.tokenizer.model, _Shown(self.tokenizer.pre_tokenizer)
         #: Bytes of an id.
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
-        self.cache: dict[str, bytes] = {}
+        #: Each id as it stands in a record.
+        self.id_bytes = [k.to_bytes(self.width, "little") for k in range(max(self.tokenizer.get_vocab().values(), default=-1) + 1)]
+        self.cache = _Words(self._word)
 
     def _whole(self, text: str) -> bytes:
         return self.packed(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
@@ -84,24 +98,19 @@ class Encoder:
         if plain is None:
             return self._whole(unit)
         word, signs = plain.groups()
-        ids = self.cache.get(word)
-        if ids is None:
-            found = self.model.tokenize(word.translate(self.shown))
-            self.cache[word] = ids = self.packed([token.id for token in found])
-        if signs and signs not in self.cache:
-            self.cache[signs] = self._whole(signs)
-        return ids + self.cache[signs] if signs else ids
+        if signs:
+            return self.cache[word] + self.cache[signs]
+        # Byte-level tokenizers write ASCII letters as they are.
+        shown = word.replace(" ", self.shown[32]) if word.isascii() else word.translate(self.shown)
+        return b"".join([self.id_bytes[token.id] for token in self.model.tokenize(shown)])
 
     def encode(self, text: str) -> bytes:
         """The text's token ids, ``width`` bytes each."""
         if not self.by_word or any(token in text for token in self.added):
             return self._whole(text)
-        units, cache = _UNIT.findall(text), self.cache
-        if len(cache) > CACHE_WORDS:
-            cache.clear()
-        for unit in set(units).difference(cache):
-            cache[unit] = self._word(unit)
-        return b"".join([cache[unit] for unit in units])
+        if len(self.cache) > CACHE_WORDS:
+            self.cache.clear()
+        return b"".join(map(self.cache.__getitem__, _UNIT.findall(text)))
 
 
 @lru_cache(maxsize=1)
