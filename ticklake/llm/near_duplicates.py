@@ -19,6 +19,7 @@ returned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,8 @@ _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)
 BROADCAST_ROWS = 2_000_000
 #: Members of a bucket that are compared with each other at once.
 BLOCK = 1024
+#: Documents, or pairs of them, that a task works on at once; Spark hands over up to 10,000 whole texts together.
+SLICE = 512
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -92,9 +95,9 @@ def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
     """``key``, ``n_shingles``, ``set_a``, ``set_b`` (128 bits that name the set) and ``registers`` of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), words))
-            for at in range(0, len(sets), 512):
-                part = sets[at:at + 512]
+            sets = shingle_sets(batch.column("text"), words)
+            for at in range(0, batch.num_rows, SLICE):
+                part = list(islice(sets, SLICE))
                 full = [s for s in part if len(s)]
                 drawn = iter(sketches(full)) if full else iter(())
                 yield pa.RecordBatch.from_arrays([
@@ -131,15 +134,13 @@ def _hub_links(pairs: DataFrame, candidates: DataFrame, words: int, threshold: f
     percent, least = round(threshold * 100), _lowest_likely(threshold)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        for part in (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE)):
+            x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
                     for c in ("registers_a", "registers_b"))
-            likely = likely_similarity(x, y, *(batch.column(c).to_numpy().astype(float) for c in ("n_shingles_a", "n_shingles_b")))
-            batch = batch.filter(pa.array(likely >= least))
-            sets = zip(shingle_sets(batch.column("text_a"), words), shingle_sets(batch.column("text_b"), words))
-            yield batch.select(["a", "b"]).filter(pa.array([_reaches(x, y, percent) for x, y in sets], pa.bool_()))
+            likely = likely_similarity(x, y, *(part.column(c).to_numpy().astype(float) for c in ("n_shingles_a", "n_shingles_b")))
+            part = part.filter(pa.array(likely >= least))
+            sets = zip(shingle_sets(part.column("text_a"), words), shingle_sets(part.column("text_b"), words))
+            yield part.select(["a", "b"]).filter(pa.array([_reaches(x, y, percent) for x, y in sets], pa.bool_()))
 
     def side(name: str) -> DataFrame:
         return candidates.select(*[F.col(c).alias(name if c == "key" else f"{c}_{name}") for c in candidates.columns])

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from math import inf
 from struct import pack
@@ -28,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-#: Entries, and characters in them, of a worker's cache of segmented words before a new one starts. The last one is kept.
+#: Entries, and characters in them, of a task's cache of segmented words before a new one starts. The last one is kept.
 CACHE_WORDS, CACHE_CHARACTERS = 300_000, 10_000_000
 #: Documents that a task encodes before it passes them on.
 SLICE = 64
@@ -99,7 +98,7 @@ class Pieces:
                 if c in number:
                     behind.append((at, number[c], len(nodes)))
                     nodes.append(child)
-        self.behind = np.zeros((len(nodes), len(letters) + 1), dtype=np.int32)
+        self.behind = np.zeros((len(nodes), len(letters) + 1), dtype=np.min_scalar_type(len(nodes)))
         above, characters, below = np.array(behind).T
         self.behind[above, characters] = below
         self.node_score = np.array([node[""][0] if "" in node else -inf for node in nodes])
@@ -264,12 +263,6 @@ class Pieces:
         return b"".join([table[i] for i in np.asarray(ids, dtype=int).tolist()])[1:].decode("utf-8", "surrogatepass")
 
 
-@lru_cache(maxsize=1)
-def _pieces(model_file: str, n_best: int) -> Pieces:
-    """One vocabulary and word cache for all tasks of a Python worker."""
-    return Pieces(model_file, n_best)
-
-
 def _offsets(lists: list) -> pa.Array:
     return pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
 
@@ -294,7 +287,7 @@ def encode_documents(documents: DataFrame, model_file: str, n_best: int = 2) ->
     kept = documents.drop(*added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(model_file, n_best)
+        pieces = Pieces(model_file, n_best)  # goes with the task: Python workers live on and run other work next
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
